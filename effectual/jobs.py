@@ -1,0 +1,36 @@
+"""Ready-made analyses over a folder of study tables.
+
+Each job takes a session and the folder that holds ``study_units.parquet``
+(and, for the feed jobs, ``exit_notices.parquet`` and
+``effect_estimates.parquet``) and returns a DataFrame.  Jobs wire the
+operators together with the study's standard roles and default parameters;
+the operators themselves take DataFrames and can be reused with other roles.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from effectual.operators import outcome as _outcome
+from effectual.operators import weighting as _weighting
+from effectual.sources import units as _units
+from effectual.study import DEFAULT_STUDY, Study
+
+
+def prepared(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return _units.prepared_units(_units.read_units(spark, tables_dir), study)
+
+
+def weighted_outcomes(
+    spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, estimand: str = "ATE",
+    outcomes=None,
+) -> _weighting.WeightedUnits:
+    cases = _units.stacked_cases(prepared(spark, tables_dir, study), study, outcomes)
+    return _weighting.weight_units(cases, study, "outcome", estimand=estimand)
+
+
+def treatment_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjusted effect of the programme on each follow-up score (IPTW + clustered WLS)."""
+    wu = weighted_outcomes(spark, tables_dir)
+    return _outcome.treatment_effects(wu).drop()
