@@ -29,11 +29,31 @@ BlockFn = Callable[[tuple, dict], np.ndarray]
 
 
 def _matrix(col: pa.Array, n: int) -> np.ndarray:
-    """Arrow list<double> column of equal-length rows -> (n, p) float array."""
-    flat = col.flatten().to_numpy(zero_copy_only=False)
+    """Arrow list<double> column -> (n, p) float array.
+
+    Rows of different lengths (vectors of models of different widths in one
+    batch) give a 1-D object array of row vectors instead; ``_take`` stacks
+    them once rows are split by key, where the width is uniform.
+    """
     if n == 0:
         return np.zeros((0, 0))
-    return np.asarray(flat, dtype=float).reshape(n, -1)
+    flat = np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=float)
+    if flat.size % n == 0:
+        lengths = np.diff(np.asarray(col.offsets.to_numpy(zero_copy_only=False)))
+        if np.all(lengths == flat.size // n):
+            return flat.reshape(n, -1)
+    off = np.asarray(col.offsets.to_numpy(zero_copy_only=False)) - col.offsets[0].as_py()
+    rows = np.empty(n, dtype=object)
+    for i in range(n):
+        rows[i] = flat[off[i]:off[i + 1]]
+    return rows
+
+
+def _take(v: np.ndarray, idx) -> np.ndarray:
+    sub = v[idx]
+    if sub.dtype == object and sub.ndim == 1:
+        return np.vstack(list(sub)) if len(sub) else np.zeros((0, 0))
+    return sub
 
 
 def _columns(batch: pa.RecordBatch, names: Sequence[str], arrays: Sequence[str]) -> dict:
@@ -83,7 +103,7 @@ def partial_sums(
             else:
                 index = {(): slice(None)}
             for kv, idx in index.items():
-                sub = {c: v[idx] for c, v in cols.items()} if keys else cols
+                sub = {c: _take(v, idx) for c, v in cols.items()} if keys else cols
                 part = np.asarray(fn(kv, sub), dtype=float)
                 if kv in acc:
                     acc[kv] += part

@@ -151,12 +151,16 @@ def weight_units(
     return WeightedUnits(frame, design, stats, specs, fits, status, p1, caps, group_col, estimand)
 
 
-def propensity_table(wu: WeightedUnits, group: str):
-    """Coefficient rows (term, estimate, std_error, z, p_value) of one group's model."""
+def propensity_table(wu: WeightedUnits, group: str, rename: dict | None = None):
+    """Coefficient rows (term, estimate, std_error, z, p_value) of one group's model.
+
+    Standard errors are model-based, from the inverse information at the MLE.
+    """
     fit = wu.fits[group]
     spec = wu.specs[group]
     cov = np.linalg.inv(fit["info"])
-    terms = ["intercept"] + [wu.design.names[j] for j in spec.active]
+    rename = rename or {}
+    terms = ["intercept"] + [rename.get(wu.design.names[j], wu.design.names[j]) for j in spec.active]
     rows = []
     for i, term in enumerate(terms):
         est = float(fit["beta"][i])
@@ -182,8 +186,8 @@ def diagnostics(wu: WeightedUnits) -> DataFrame:
         F.count_if(F.col("score") > 0.99).alias("n_high_score"),
     )
     q = exact_percentiles(f, "weight", [0.95, 0.99], by=[g])
-    qp = q.groupBy(g).pivot("prob", [0.95, 0.99]).agg(F.first("value"))
-    qp = qp.select(g, F.col("0.95").alias("p95"), F.col("0.99").alias("p99"))
+    qp = q.groupBy(g).agg(F.max(F.when(F.col("prob") == 0.95, F.col("value"))).alias("p95"),
+                          F.max(F.when(F.col("prob") == 0.99, F.col("value"))).alias("p99"))
     ess = (F.col("sw") * F.col("sw")) / F.col("sw2")
     return agg.join(qp, g, "left").select(
         F.col(g),
@@ -242,8 +246,9 @@ def balance(wu: WeightedUnits, baseline_names: dict | None = None) -> DataFrame:
             if not binary:
                 # Exact 0/1 continuous columns are also treated as binary.
                 binary = _is_binary(sx1[j], sxx1[j]) and _is_binary(sx0[j], sxx0[j])
-            rows.append((grp, name, "binary" if binary else "continuous", mb1, mb0,
-                         _smd(mb1, mb0, vb1, vb0, binary), ma1, ma0, _smd(ma1, ma0, va1, va0, binary)))
+            rows.append((grp, name, "binary" if binary else "continuous", float(mb1), float(mb0),
+                         float(_smd(mb1, mb0, vb1, vb0, binary)), float(ma1), float(ma0),
+                         float(_smd(ma1, ma0, va1, va0, binary))))
     schema = T.StructType([
         T.StructField(g, T.StringType()), T.StructField("variable", T.StringType()),
         T.StructField("type", T.StringType()),

@@ -113,6 +113,7 @@ def stacked_cases(
     study: Study,
     outcomes: Sequence[str] | None = None,
     group_col: str = "outcome",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Complete cases of several outcomes stacked into one long frame.
 
@@ -127,6 +128,7 @@ def stacked_cases(
         cc = complete_cases(prepared, study, o)
         parts.append(
             cc.select(
+                *[F.col(k) for k in keep],
                 F.lit(o).alias(group_col),
                 F.col(study.id_col).alias("id"),
                 F.col(study.cluster_col).alias("cluster"),
