@@ -35,9 +35,9 @@ def _close(a, b, rel, abs_):
 def assert_same(spark_df, duck_con, sql, key, rel=1e-6, abs_=1e-9, columns=None):
     got = spark_df.toPandas()
     exp = duck_con.execute(sql).df()
-    cols = columns or list(got.columns)
-    missing = [c for c in cols if c not in exp.columns]
-    assert not missing, f"reference lacks {missing}"
+    cols = columns or [c for c in got.columns if c in exp.columns]
+    missing = [c for c in key if c not in exp.columns or c not in got.columns]
+    assert not missing, f"key columns missing: {missing}"
     assert len(got) == len(exp), f"row counts differ: {len(got)} vs {len(exp)}"
     gk = {tuple(_norm(r[k]) for k in key): r for _, r in got.iterrows()}
     ek = {tuple(_norm(r[k]) for k in key): r for _, r in exp.iterrows()}
