@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from effectual.functions.frames import small_frame
 from effectual.operators import multitest as MT
 from effectual.operators import outcome as O
 from effectual.operators import weighting as W
@@ -38,9 +39,7 @@ def weighted(
     return W.weight_units(cases, study, "outcome", estimand=estimand, trim=trim)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """A small result as a driver-built DataFrame, independent of persisted inputs."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+_materialise = small_frame
 
 
 def treatment_effect(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from effectual.functions import stats as S
+from effectual.functions.frames import small_frame
 from effectual.functions.dates import exit_parsed, survival_columns
 from effectual.functions.quantiles import exact_percentiles
 from effectual.operators import survival as SV
@@ -332,8 +333,7 @@ def _curves(wu: W.WeightedUnits) -> DataFrame:
     return SV.km_grid(f, "time", "event", "weight", ["arm"])
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+_small = small_frame
 
 
 def weighted_km(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
