@@ -93,3 +93,28 @@ def test_evalue_known_values(spark, tables_dir):
     assert r[2]["c"] == 1.0
     assert r[3]["e"] == pytest.approx(4 + np.sqrt(12))
     assert r[4]["e"] is None
+
+
+def test_evalues_of_effects_rules(spark):
+    from effectual.plans.sensitivity import evalues_of_effects
+
+    te = spark.createDataFrame(
+        [("a", 0.4, 0.3, 0.5, 3.5, 3.1, 0.5), ("b", 0.1, -0.2, 0.4, 3.2, 3.1, 0.1), ("c", None, 0.1, 0.2, 3.0, 3.0, 0.0)],
+        "outcome string, effect double, ci_lower double, ci_upper double, mean_treated double, "
+        "mean_control double, cohens_d double")
+    r = {x["outcome"]: x for x in evalues_of_effects(te).collect()}
+    rr = np.exp(0.91 * 0.5)
+    assert r["a"]["evalue"] == pytest.approx(rr + np.sqrt(rr * (rr - 1)))
+    lo = np.exp(0.91 * 0.3 * 0.5 / 0.4)
+    assert r["a"]["evalue_ci"] == pytest.approx(lo + np.sqrt(lo * (lo - 1)))
+    assert r["b"]["evalue_ci"] == 1.0 and r["b"]["status"] == "OK"
+    assert r["c"]["status"] == "Error" and r["c"]["evalue"] is None
+
+
+def test_confounder_benchmarks(spark, tables_dir):
+    from effectual.plans.sensitivity import confounder_benchmarks
+
+    rows = confounder_benchmarks(spark, tables_dir).collect()
+    assert len(rows) == 9
+    for r in rows:
+        assert r["covariate_evalue"] >= 1 and r["ratio"] > 0
