@@ -51,8 +51,8 @@ def discover_levels(
 ) -> dict[str, list[str]]:
     """Sorted non-null levels of each categorical column (one distinct aggregate).
 
-    The collected table is capped at ``max_levels`` per column on the
-    executors' side: more levels than that raise instead of being encoded.
+    Level counts are checked against ``max_levels`` before anything is
+    collected: more levels than that raise instead of being encoded.
     """
     if not categorical:
         return {}
@@ -64,10 +64,13 @@ def discover_levels(
             ])
         ).alias("s")
     ).select("s.variable", "s.level").where(F.col("level").isNotNull())
-    cap = max_levels * len(categorical) + 1
-    rows = stacked.distinct().limit(cap).collect()
-    if len(rows) >= cap:
+    distinct = stacked.distinct()
+    # Check the level counts before collecting, so a column with too many
+    # levels fails here instead of filling the driver.
+    sizes = distinct.groupBy("variable").count().collect()
+    if any(r["count"] > max_levels for r in sizes):
         raise TooManyLevels("a categorical column has more levels than the encoder accepts")
+    rows = distinct.collect()
     out = {c: [] for c in categorical}
     for r in rows:
         out[r["variable"]].append(r["level"])

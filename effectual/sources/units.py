@@ -117,29 +117,30 @@ def stacked_cases(
 ) -> DataFrame:
     """Complete cases of several outcomes stacked into one long frame.
 
-    Columns: group_col, id, cluster, treatment, y (the outcome), baseline (its
-    baseline) and the categorical and continuous covariates.  Stacking lets
-    every estimator fit all outcomes in the same passes over the data.
+    Columns: keep..., group_col, id, cluster, treatment, y (the outcome),
+    baseline (its baseline) and the categorical and continuous covariates.
+    Each unit row is read once and exploded into one row per outcome it is
+    complete for, so all outcomes share one scan and one de-duplication.
+    Stacking lets every estimator fit all outcomes in the same passes.
     """
     outcomes = list(outcomes or study.outcomes)
-    parts = []
-    for o in outcomes:
-        b = study.baseline_of(o)
-        cc = complete_cases(prepared, study, o)
-        parts.append(
-            cc.select(
-                *[F.col(k) for k in keep],
-                F.lit(o).alias(group_col),
-                F.col(study.id_col).alias("id"),
-                F.col(study.cluster_col).alias("cluster"),
-                F.col(study.treatment_col).cast("int").alias("treatment"),
-                F.col(o).cast("double").alias("y"),
-                F.col(b).cast("double").alias("baseline"),
-                *[F.col(c) for c in study.categorical],
-                *[F.col(c).cast("double").alias(c) for c in study.continuous],
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    shared = [study.treatment_col, study.cluster_col] + list(study.categorical) + list(study.continuous)
+    per = F.array(*[
+        F.when(complete_filter([o, study.baseline_of(o)]), F.struct(
+            F.lit(o).alias(group_col), F.col(o).cast("double").alias("y"),
+            F.col(study.baseline_of(o)).cast("double").alias("baseline")))
+        for o in outcomes])
+    base = prepared.where(complete_filter(shared)).select(
+        *[F.col(k) for k in keep],
+        F.col(study.id_col).alias("id"),
+        F.col(study.cluster_col).alias("cluster"),
+        F.col(study.treatment_col).cast("int").alias("treatment"),
+        *[F.col(c) for c in study.categorical],
+        *[F.col(c).cast("double").alias(c) for c in study.continuous],
+        F.explode(F.array_compact(per)).alias("__o"),
+    )
+    return base.select(
+        *[F.col(k) for k in keep], F.col(f"__o.{group_col}").alias(group_col), "id", "cluster", "treatment",
+        F.col("__o.y").alias("y"), F.col("__o.baseline").alias("baseline"),
+        *[F.col(c) for c in study.categorical], *[F.col(c) for c in study.continuous],
+    )
