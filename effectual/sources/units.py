@@ -80,12 +80,16 @@ def binary_treatment(study: Study) -> Column:
 
 def prepared_units(units: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Analysed population: distinct ids, canonical spellings, binary treatment,
-    never-treated levels removed (null values stay)."""
-    df = with_canonical(read_study(units, study), study)
-    df = df.where(binary_treatment(study))
+    never-treated levels removed (null values stay).
+
+    Rows sharing an id are exact copies, so the row filters are applied before
+    the de-duplication: they reach the Parquet scan as pushed filters and the
+    shuffle on id carries only the analysed rows.
+    """
+    kept = units.where(binary_treatment(study))
     for col, levels in study.excluded_levels:
-        df = df.where(F.col(col).isNull() | ~F.col(col).isin(*levels))
-    return df
+        kept = kept.where(F.col(col).isNull() | ~F.col(col).isin(*levels))
+    return with_canonical(read_study(kept, study), study)
 
 
 def covariates_of(study: Study, outcome: str | None, baseline: bool = True) -> list[str]:
