@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectual.operators._moments import collect_sums, partial_sums, reduce_sums, tri_width, unpack_sym
+from effectual.operators._moments import collect_sums, tri_width, unpack_sym
 from effectual.operators.design import Design, active_columns
 
 
@@ -225,19 +225,7 @@ def cluster_meat(
     cluster holding a large share of the rows costs one partial row per
     partition, not one row per unit.
     """
-    inputs = ["x", "treatment", y_col, w_col]
-
-    def unit_scores(kv, c):
-        g = kv[0]
-        z = specs[g].build(c)
-        eta = z @ betas[g]
-        mu = eta if link == "identity" else _sigmoid(eta)
-        r = c[y_col].astype(float) - mu
-        return z.T @ (c[w_col].astype(float) * r)
-
-    per_cluster = reduce_sums(
-        partial_sums(df, [group_col, cluster_col], inputs, unit_scores), [group_col, cluster_col]
-    )
+    per_cluster = cluster_score_totals(df, group_col, cluster_col, specs, betas, y_col, w_col, link)
 
     def outer(kv, c):
         u = c["v"]
@@ -251,6 +239,56 @@ def cluster_meat(
     return out
 
 
+def cluster_score_totals(
+    df: DataFrame, group_col: str, cluster_col: str, specs: dict, betas: dict, y_col: str, w_col: str,
+    link: str = "identity",
+) -> DataFrame:
+    """(group, cluster, v): per-cluster totals of w * z * (y - mu), summed on the map side.
+
+    Within each Arrow batch the rows of a model group are sorted by cluster
+    and reduced with one vectorised segment sum, so the cost does not depend
+    on how many clusters a batch touches.
+    """
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from effectual.operators._moments import _arrow_type, _columns, reduce_sums
+
+    src = df.select(group_col, cluster_col, "x", "treatment", y_col, w_col)
+    gtype, ctype = src.schema[group_col].dataType, src.schema[cluster_col].dataType
+    schema = T.StructType([T.StructField(group_col, gtype), T.StructField(cluster_col, ctype),
+                           T.StructField("v", T.ArrayType(T.DoubleType(), False))])
+
+    def run(batches):
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            c = _columns(b, ["x", "treatment", y_col, w_col], {"x"})
+            grp = np.asarray(b.column(group_col).to_pylist(), dtype=object)
+            clu = b.column(cluster_col).to_numpy(zero_copy_only=False)
+            for g in dict.fromkeys(grp.tolist()):
+                m = grp == g
+                sub = {"x": c["x"][m] if c["x"].dtype != object else np.vstack(list(c["x"][m])),
+                       "treatment": c["treatment"][m]}
+                z = specs[g].build(sub)
+                eta = z @ betas[g]
+                mu = eta if link == "identity" else _sigmoid(eta)
+                u = z * (c[w_col][m].astype(float) * (c[y_col][m].astype(float) - mu))[:, None]
+                cl = clu[m]
+                o = np.argsort(cl, kind="stable")
+                cs = cl[o]
+                starts = np.r_[0, np.nonzero(cs[1:] != cs[:-1])[0] + 1]
+                sums = np.add.reduceat(u[o], starts, axis=0)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([g] * len(starts), type=_arrow_type(gtype)),
+                     pa.array(cs[starts], type=_arrow_type(ctype)),
+                     pa.array(sums.tolist(), type=pa.list_(pa.float64()))],
+                    schema=pa.schema([(group_col, _arrow_type(gtype)), (cluster_col, _arrow_type(ctype)),
+                                      pa.field("v", pa.list_(pa.float64()), nullable=False)]))
+
+    return reduce_sums(src.mapInArrow(run, schema), [group_col, cluster_col])
+
+
 def sandwich(bread: np.ndarray, meat: np.ndarray) -> np.ndarray:
     inv = np.linalg.inv(bread)
     return inv @ meat @ inv
