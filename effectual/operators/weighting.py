@@ -44,13 +44,12 @@ class WeightedUnits:
     caps: dict
     group_col: str
     estimand: str
-    cached: DataFrame | None = None
 
     def ok_groups(self) -> list:
         return sorted(g for g, s in self.status.items() if s == "ok")
 
     def release(self) -> None:
-        (self.cached if self.cached is not None else self.frame).unpersist()
+        self.frame.unpersist()
 
 
 def weight_units(
@@ -145,11 +144,11 @@ def weight_units(
             cond = F.col(group_col) == F.lit(g)
             cap_expr = F.when(cond, F.lit(cap)) if cap_expr is None else cap_expr.when(cond, F.lit(cap))
         weight = F.least(F.col("raw_weight"), cap_expr)
-    # The capped weight is a projection over the persisted scores, so only the
-    # scored units stay cached.
-    frame = scored.withColumn("weight", weight)
+    frame = scored.withColumn("weight", weight).persist(StorageLevel.MEMORY_AND_DISK)
+    frame.count()
+    scored.unpersist()
     enc.unpersist()
-    return WeightedUnits(frame, design, stats, specs, fits, status, p1, caps, group_col, estimand, scored)
+    return WeightedUnits(frame, design, stats, specs, fits, status, p1, caps, group_col, estimand)
 
 
 def propensity_table(wu: WeightedUnits, group: str, rename: dict | None = None):
