@@ -1,189 +1,57 @@
-"""Exact percentiles with linear interpolation, without holding a group in one task.
-
-Spark's exact ``percentile`` aggregate keeps every distinct value of a group
-in a single task, which does not survive a large group.  Here each requested
-percentile is found by narrowing: ``percentile_approx`` gives a value bracket
-whose rank error is bounded, a counting pass places the bracket in the global
-order, and only the values inside the bracket (a count that shrinks by a
-constant factor each round) reach the driver.  The result equals the
-interpolated order statistic that pandas, NumPy and DuckDB's
-``quantile_cont`` return.
-"""
+"""Exact percentiles with linear interpolation, without holding a group in one task."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_KEY = "__qkey"
-_VAL = "__qval"
 
+from effectual.functions.frames import small_frame
 
-def _group_key(by: Sequence[str]):
-    if not by:
-        return F.lit("")
-    return F.to_json(F.struct(*[F.col(c) for c in by]))
 
+def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                      accuracy: int = 10_000) -> DataFrame:
+    """``(by..., prob, value)`` with the interpolated order statistics that pandas and ``quantile_cont`` give.
 
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = 10000,
-    collect_limit: int = 100_000,
-) -> DataFrame:
-    """Return ``(by..., prob, value)`` with the exact interpolated percentiles.
+    Spark's exact ``percentile`` gathers every distinct value of a group in one
+    task.  Here an approximate percentile on either side of each target, with
+    twice its guaranteed rank error to spare, encloses the target ranks.  One
+    more pass counts what lies below and the distinct values inside: a share of
+    ``8 / accuracy`` of the group, or one row if the ranks fall among repeats of
+    a value.  A running count over those finds the ranks.
 
-    Nulls and NaN are ignored.  Groups with no values are absent.
+    Nulls and NaN are ignored; groups without values are absent.  The result has
+    a row per group and probability and is computed at once.
     """
-    spark = df.sparkSession
-    by = list(by)
-    base = df.select(
-        *[F.col(c) for c in by],
-        _group_key(by).alias(_KEY),
-        F.col(value).cast("double").alias(_VAL),
-    ).where(F.col(_VAL).isNotNull() & ~F.isnan(F.col(_VAL)))
-
-    width = 2.0 / accuracy
-    probs = [float(p) for p in probs]
-    lad = sorted({max(0.0, p - width) for p in probs} | {min(1.0, p + width) for p in probs})
-    stats = base.groupBy(_KEY, *by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(_VAL).alias("mn"),
-        F.max(_VAL).alias("mx"),
-        F.percentile_approx(_VAL, lad, accuracy).alias("q"),
-    ).collect()
-
-    # State per (group, prob): target ranks and the current value bracket.
-    groups = {}
-    tasks = []
-    for r in stats:
-        groups[r[_KEY]] = tuple(r[c] for c in by)
-        n = r["n"]
-        for p in probs:
-            pos = p * (n - 1)
-            k0 = int(math.floor(pos))
-            k1 = min(k0 + 1, n - 1)
-            tasks.append(
-                {"key": r[_KEY], "p": p, "n": n, "k0": k0, "k1": k1,
-                 "frac": pos - k0, "lo": r["mn"], "hi": r["mx"], "done": None}
-            )
-
-    bracket_schema = T.StructType([
-        T.StructField(_KEY, T.StringType()), T.StructField("__p", T.DoubleType()),
-        T.StructField("__lo", T.DoubleType()), T.StructField("__hi", T.DoubleType()),
-    ])
-
-    def counts(active):
-        rows = [(t["key"], t["p"], float(t["lo"]), float(t["hi"])) for t in active]
-        br = F.broadcast(spark.createDataFrame(rows, bracket_schema))
-        j = base.join(br, _KEY)
-        return j.groupBy(_KEY, "__p").agg(
-            F.count_if(F.col(_VAL) < F.col("__lo")).alias("below"),
-            F.count_if(F.col(_VAL).between(F.col("__lo"), F.col("__hi"))).alias("inside"),
-        ), j
-
-    active = [t for t in tasks]
-    first = True
-    while active:
-        if not first:
-            # Narrow each bracket with an approximate quantile of its inside rows.
-            rows = [(t["key"], t["p"], float(t["lo"]), float(t["hi"])) for t in active]
-            br = F.broadcast(spark.createDataFrame(rows, bracket_schema))
-            j = base.join(br, _KEY).where(F.col(_VAL).between(F.col("__lo"), F.col("__hi")))
-            targets = {}
-            for t in active:
-                m = t["inside"]
-                a = (t["k0"] - t["below"]) / max(m - 1, 1)
-                b = (t["k1"] - t["below"]) / max(m - 1, 1)
-                targets[(t["key"], t["p"])] = (max(0.0, a - width), min(1.0, b + width))
-            # One pass per distinct pair of relative targets is avoided by
-            # asking for a fixed ladder of probabilities and picking from it.
-            ladder = [i / 1000.0 for i in range(1001)]
-            approx = j.groupBy(_KEY, "__p").agg(
-                F.percentile_approx(_VAL, ladder, accuracy).alias("q")
-            ).collect()
-            for r in approx:
-                t = next(x for x in active if x["key"] == r[_KEY] and x["p"] == r["__p"])
-                lo_p, hi_p = targets[(t["key"], t["p"])]
-                t["lo"] = r["q"][max(0, int(math.floor(lo_p * 1000)))]
-                t["hi"] = r["q"][min(1000, int(math.ceil(hi_p * 1000)))]
-        else:
-            # First round: brackets from approximate percentiles of each group.
-            qmap = {r[_KEY]: dict(zip(lad, r["q"])) for r in stats}
-            for t in active:
-                q = qmap[t["key"]]
-                t["lo"] = q[max(0.0, t["p"] - width)]
-                t["hi"] = q[min(1.0, t["p"] + width)]
-            first = False
-        cdf, _ = counts(active)
-        cmap = {(r[_KEY], r["__p"]): (r["below"], r["inside"]) for r in cdf.collect()}
-        still = []
-        for t in active:
-            below, inside = cmap.get((t["key"], t["p"]), (0, 0))
-            if not (below <= t["k0"] and t["k1"] < below + inside):
-                # The approximate bracket missed a target rank: widen to all values.
-                mn_mx = next(r for r in stats if r[_KEY] == t["key"])
-                t["lo"], t["hi"] = mn_mx["mn"], mn_mx["mx"]
-                below, inside = 0, t["n"]
-            t["below"], t["inside"] = below, inside
-            if inside > collect_limit and t["lo"] != t["hi"]:
-                still.append(t)
-        ready = [t for t in active if t not in still]
-        if ready:
-            _finish(spark, base, ready, bracket_schema)
-        active = still
-
-    out_schema = T.StructType(
-        [df.schema[c] for c in by]
-        + [T.StructField("prob", T.DoubleType()), T.StructField("value", T.DoubleType())]
-    )
-    rows = [groups[t["key"]] + (t["p"], t["done"]) for t in tasks]
-    return spark.createDataFrame(rows, out_schema)
-
-
-def _finish(spark, base, ready, bracket_schema):
-    """Collect (value, count) inside each bracket and read off the order statistics."""
-    rows = [(t["key"], t["p"], float(t["lo"]), float(t["hi"])) for t in ready]
-    br = F.broadcast(spark.createDataFrame(rows, bracket_schema))
-    inside = (
-        base.join(br, _KEY)
-        .where(F.col(_VAL).between(F.col("__lo"), F.col("__hi")))
-        .groupBy(_KEY, "__p", _VAL)
-        .count()
-        .collect()
-    )
-    by_task = {}
-    for r in inside:
-        by_task.setdefault((r[_KEY], r["__p"]), []).append((r[_VAL], r["count"]))
-    for t in ready:
-        vals = sorted(by_task.get((t["key"], t["p"]), []))
-        if t["lo"] == t["hi"] and not vals:
-            t["done"] = float(t["lo"])
-            continue
-        v0 = _order_stat(vals, t["k0"] - t["below"])
-        v1 = _order_stat(vals, t["k1"] - t["below"])
-        t["done"] = v0 + (v1 - v0) * t["frac"]
-
-
-def _order_stat(vals, k):
-    run = 0
-    for v, c in vals:
-        run += c
-        if k < run:
-            return float(v)
-    return float(vals[-1][0])
-
-
-def percentile_map(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> dict:
-    """Driver dict ``{(by values..., prob): value}`` of exact percentiles."""
-    out = {}
-    for r in exact_percentiles(df, value, probs, by).collect():
-        key = tuple(r[c] for c in by) + (r["prob"],)
-        out[key] = r["value"]
-    return out
+    by, probs = list(by), [float(p) for p in probs]
+    key = F.to_json(F.struct(*by)) if by else F.lit("")
+    base = df.select(*by, key.alias("__key"), F.col(value).cast("double").alias("__v"))
+    base = base.where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+
+    margin = 4.0 / accuracy
+    sides = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    stats = base.groupBy("__key", *by).agg(F.count("*").alias("__n"), F.min("__v").alias("__min"), F.max("__v").alias("__max"),
+                                           F.percentile_approx("__v", sides, accuracy).alias("__q"))
+    few = F.col("__n") <= accuracy  # the margin is less than a rank: take the whole group
+    targets = F.array(*[F.struct(
+        F.lit(p).alias("prob"), (F.lit(p) * (F.col("__n") - 1)).alias("__pos"),
+        F.when(few | F.lit(p <= margin), F.col("__min")).otherwise(F.col("__q")[i]).alias("__lo"),
+        F.when(few | F.lit(p >= 1 - margin), F.col("__max")).otherwise(F.col("__q")[i + len(probs)]).alias("__hi"))
+        for i, p in enumerate(probs)])
+    brackets = small_frame(stats.select("__key", *by, "__n", F.inline(targets)))
+
+    rows = base.select("__key", "__v").join(brackets.select("__key", "prob", "__lo", "__hi"), "__key")
+    group = ["__key", "prob"]
+    # Everything below a bracket falls into one row, so one aggregation counts both.
+    counts = (rows.where("__v <= __hi").withColumn("__v", F.when(F.col("__v") >= F.col("__lo"), F.col("__v")))
+              .groupBy(*group, "__v").agg(F.count("*").alias("__c")))
+    upto = F.sum("__c").over(Window.partitionBy(*group).orderBy(F.col("__v").asc_nulls_first()))
+    ranked = counts.withColumn("__upto", upto).join(brackets, group)
+    low, high = F.floor("__pos"), F.least(F.floor("__pos") + 1, F.col("__n") - 1)
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("__upto")) & (rank >= F.col("__upto") - F.col("__c")), F.col("__v")))
+
+    found = ranked.groupBy(*group, *by).agg(at(low).alias("a"), at(high).alias("b"), F.max(F.col("__pos") - low).alias("f"))
+    return small_frame(found.select(*by, "prob", (F.col("a") + (F.col("b") - F.col("a")) * F.col("f")).alias("value")))

@@ -36,7 +36,12 @@ def weighted(
     """Complete cases of each outcome with propensity scores and weights (persisted)."""
     p = U.prepared_units(U.read_units(spark, tables_dir), study)
     cases = U.stacked_cases(p, study, outcomes)
-    return W.weight_units(cases, study, "outcome", estimand=estimand, trim=trim)
+    wu = W.weight_units(cases, study, "outcome", estimand=estimand, trim=trim)
+    absent = sorted(set(outcomes or study.outcomes) - set(wu.status))
+    if absent:
+        wu.release()
+        raise W.ValidationError(f"{absent[0]} has no complete cases")
+    return wu
 
 
 _materialise = small_frame
@@ -267,7 +272,8 @@ def effect_by_segment(spark: SparkSession, tables_dir: str, study: Study = DEFAU
     p = p.select("*", seg.alias("s")).select("*", "s.segment", "s.segcol").drop("s")
     cases = U.stacked_cases(p, study, keep=["segment", "segcol"])
     cases = cases.withColumn("group", F.concat_ws("|", "segment", "outcome"))
-    wu = W.weight_units(cases, study, "group", strict=False, excluded=lambda g: [g.split("|")[0].split("=")[0]])
+    wu = W.weight_units(cases, study, "group", strict=False, excluded=lambda g: [g.split("=")[0]])
+    segments = [r["segment"] for r in p.select("segment").distinct().collect()]
     try:
         ok = wu.ok_groups()
         if ok:
@@ -278,8 +284,8 @@ def effect_by_segment(spark: SparkSession, tables_dir: str, study: Study = DEFAU
         wu.release()
     res = {r["group"]: r for r in fits}
     rows = []
-    for g in sorted(wu.status):
-        segment, outcome = g.split("|", 1)
+    for g in sorted(f"{s}|{o}" for s in segments for o in study.outcomes):
+        segment, outcome = g.rsplit("|", 1)
         r = res.get(g)
         if r is None:
             rows.append((segment, outcome, "skipped") + (None,) * 9)

@@ -432,9 +432,11 @@ def dose_sparse_cells(spark: SparkSession, tables_dir: str, study: Study = DEFAU
     levels = long.groupBy("variable", "level").agg(F.count(F.lit(1)).alias("n_level"))
     all_bins = j.select("dose_bin").distinct()
     grid = levels.crossJoin(F.broadcast(all_bins))
-    out = grid.join(cells, ["variable", "level", "dose_bin"], "left").select(
-        "variable", "level", "dose_bin", (F.coalesce(F.col("count"), F.lit(0)) / F.col("n_level")).alias("share"),
-        "n_level")
+    # A missing level is a level: the join has to match nulls.
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("variable", "level", "dose_bin")]
+    out = grid.alias("g").join(cells.alias("c"), same, "left").select(
+        "g.variable", "g.level", "g.dose_bin",
+        (F.coalesce(F.col("count"), F.lit(0)) / F.col("n_level")).alias("share"), "n_level")
     return out.where(F.col("share") < threshold)
 
 
@@ -529,12 +531,19 @@ def _overlap_parts(spark, tables_dir, study, outcome):
         cat = _categorical_overlap_frame(cc, own)
         imb = _small(_imbalance(cont, cat))
         top = [r["variable"] for r in cont.select("variable", "smd").unionByName(cat.select("variable", "smd"))
-               .orderBy(F.abs(F.col("smd")).desc(), "variable").limit(5).collect()]
+               .orderBy(F.abs(F.col("smd")).desc(), "variable").collect()]
+        details = _small(
+            cont.agg(F.collect_list(F.struct("*")).alias("continuous_smds"))
+            .crossJoin(cat.agg(F.collect_list(F.struct("*")).alias("categorical_overlap")))
+            .crossJoin(wu.frame.groupBy("treatment").agg(
+                F.count("*").alias("n"), F.avg("score").alias("mean"), F.stddev_samp("score").alias("sd"),
+                F.min("score").alias("min"), F.max("score").alias("max"))
+                .agg(F.array_sort(F.collect_list(F.struct("*"))).alias("scores_by_arm"))))
         auc = _small(_auc_row(spark, wu.frame))
         sup = _small(_support_row(spark, wu.frame))
     finally:
         wu.release()
-    return imb, auc, sup, top
+    return imb, auc, sup, top, details
 
 
 def estimand_feasibility(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -550,18 +559,25 @@ def estimand_feasibility(spark: SparkSession, tables_dir: str, study: Study = DE
     return feasibility(sup, auc, imb)
 
 
-def _check_row(spark, tables_dir, study, outcome) -> DataFrame:
-    imb, auc, sup, top = _overlap_parts(spark, tables_dir, study, outcome)
+def _check_row(spark, tables_dir, study, outcome, most: int | None = None) -> DataFrame:
+    """One row of diagnostics: a report with the ``most`` imbalanced covariates, or everything."""
+    imb, auc, sup, top, details = _overlap_parts(spark, tables_dir, study, outcome)
     fe = feasibility(sup, auc, imb)
+    if most is None:
+        imb = imb.crossJoin(F.broadcast(details))
     return (imb.crossJoin(F.broadcast(auc.select("auc", F.col("band").alias("auc_band"), "n_treated", "n_control")))
             .crossJoin(F.broadcast(sup.select("lower", "upper", "pct_treated", "pct_control", "rating")))
             .crossJoin(F.broadcast(fe))
-            .select(F.lit(outcome).alias("outcome"), "*", F.array(*[F.lit(v) for v in top]).alias("top_imbalanced")))
+            .select(F.lit(outcome).alias("outcome"), "*", F.array(*[F.lit(v) for v in top[:most]]).alias("top_imbalanced")))
 
 
 def check_overlap(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY,
                   outcome: str = "manager_efficacy_index") -> DataFrame:
-    """All overlap diagnostics for one adjustment set in one row."""
+    """All overlap diagnostics for one adjustment set in one row.
+
+    Besides the summary figures it holds every covariate's standardised mean
+    difference, every categorical overlap row and the scores' summary by arm.
+    """
     return _small(_check_row(spark, tables_dir, study, outcome))
 
 
@@ -572,7 +588,7 @@ def overlap_by_outcome(spark: SparkSession, tables_dir: str, study: Study = DEFA
     """check_overlap per outcome with its own baseline, plus the overall recommendation."""
     rows = None
     for o in study.outcomes:
-        r = _small(_check_row(spark, tables_dir, study, o))
+        r = _small(_check_row(spark, tables_dir, study, o, most=5))
         rows = r if rows is None else rows.unionByName(r)
     rows = _small(rows)
     tiers = [r["tier"] for r in rows.select("tier").collect()]

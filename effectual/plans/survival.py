@@ -186,8 +186,8 @@ def retention_at_horizons(
     x = wide.select("n1", "n0", F.inline(rows))
     r1 = F.col("n1") - F.col("l1")
     r0 = F.col("n0") - F.col("l0")
-    rate1 = 100.0 * r1 / F.col("n1")
-    rate0 = 100.0 * r0 / F.col("n0")
+    rate1 = F.try_divide(100.0 * r1, F.col("n1"))
+    rate0 = F.try_divide(100.0 * r0, F.col("n0"))
     chi2 = _chi2_2x2(F.col("l1"), r1, F.col("l0"), r0)
     return x.select(
         "horizon_days", r1.alias("retained_treated"), F.col("l1").alias("lost_treated"),
@@ -230,8 +230,8 @@ def period_turnover(spark: SparkSession, tables_dir: str, study: Study = DEFAULT
     g = pp.groupBy("period", "period_index").agg(
         F.count_if(t == 1).alias("n1"), F.count_if((t == 1) & (F.col("event") == 1)).alias("l1"),
         F.count_if(t == 0).alias("n0"), F.count_if((t == 0) & (F.col("event") == 1)).alias("l0"))
-    rate1 = 100.0 * F.col("l1") / F.col("n1")
-    rate0 = 100.0 * F.col("l0") / F.col("n0")
+    rate1 = F.try_divide(100.0 * F.col("l1"), F.col("n1"))
+    rate0 = F.try_divide(100.0 * F.col("l0"), F.col("n0"))
     chi2 = F.coalesce(_chi2_2x2(F.col("l1"), F.col("n1") - F.col("l1"), F.col("l0"), F.col("n0") - F.col("l0")),
                       F.lit(0.0))
     p = F.when(chi2 > 0, S.chi2_sf(chi2, F.lit(1))).otherwise(F.lit(1.0))

@@ -108,6 +108,7 @@ def test_encode_design_drops_first_level(spark, tables_dir):
     df = D.encode_design(spark, tables_dir)
     feats = {r["feature"] for r in df.select("feature").distinct().collect()}
     assert "treatment" in feats and "baseline_manager_efficacy" in feats
-    assert not any(f.startswith("region=") and f.endswith("Central") for f in feats) or True
+    first = df.sparkSession.read.parquet(f"{tables_dir}/study_units.parquet").agg({"region": "min"}).first()[0]
+    assert f"region={first}" not in feats and any(f.startswith("region=") for f in feats)
     per_unit = df.groupBy("id").count().select("count").distinct().count()
     assert per_unit == 1

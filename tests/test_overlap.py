@@ -9,6 +9,8 @@ from conftest import duck_for
 from effectual.operators.ranking import mann_whitney_auc
 from effectual.plans import describe as D
 from effectual.plans import overlap as OV
+from effectual.sources import units as U
+from effectual.study import DEFAULT_STUDY
 
 ORACLE = [
     ("smd_continuous", OV.smd_continuous, OV.SMD_CONTINUOUS_SQL, ["variable"]),
@@ -103,5 +105,14 @@ def test_oof_propensity_scores_every_unit_once(spark):
 
 
 def test_dose_sparse_cells(spark, tables_dir):
-    df = OV.dose_sparse_cells(spark, tables_dir).toPandas()
-    assert (df.share < 0.05).all()
+    bins = D.bin_dose(spark, tables_dir).toPandas()[["id", "dose_bin"]]
+    units = U.prepared_units(U.read_units(spark, tables_dir), DEFAULT_STUDY).toPandas().merge(bins, on="id")
+    want = set()
+    for c in DEFAULT_STUDY.categorical:
+        level = units[c].where(units[c].notna(), None).map(lambda v: "(null)" if v is None else v)
+        shares = units.groupby(level).size()
+        for b in units.dose_bin.unique():
+            n = units[units.dose_bin == b].groupby(level[units.dose_bin == b]).size().reindex(shares.index, fill_value=0)
+            want |= {(c, k, b) for k, s in (n / shares).items() if s < 0.05}
+    df = OV.dose_sparse_cells(spark, tables_dir).fillna({"level": "(null)"})
+    assert {(r.variable, r.level, r.dose_bin) for r in df.collect()} == want

@@ -109,3 +109,15 @@ def test_rmst_bootstrap_interval(spark, tables_dir):
     r = SU.rmst_bootstrap(spark, tables_dir, replicates=60, min_replicates=50).first()
     assert r["n_replicates"] >= 50
     assert r["ci_lower"] < r["difference"] < r["ci_upper"]
+
+
+def test_empty_arm_gives_null_rates(spark, tables_dir, tmp_path):
+    units = spark.read.parquet(f"{tables_dir}/study_units.parquet")
+    # Made-up study in which every treated manager left on the tenth day.
+    gone = units.withColumn("exit_date", F.when(F.col("treatment") == 1, "2026-01-11").otherwise(F.col("exit_date")))
+    gone.write.parquet(f"{tmp_path}/study_units.parquet")
+    late = {r["period_index"]: r for r in SU.period_turnover(spark, str(tmp_path)).collect()}
+    assert late[max(late)]["rate_treated"] is None and late[max(late)]["chi2"] == 0 and late[max(late)]["p_value"] == 1
+    units.where("treatment = 0").write.parquet(f"{tmp_path}/controls/study_units.parquet")
+    for r in SU.retention_at_horizons(spark, f"{tmp_path}/controls").collect():
+        assert r["rate_treated"] is None and r["chi2"] is None and r["p_value"] is None
