@@ -1,8 +1,8 @@
 """Numeric design matrices from role columns.
 
 The encoder discovers the levels of each categorical column with one
-distinct-aggregate (capped, so the level table always fits in a broadcast)
-and builds a single ``x`` array column: a 0/1 indicator for every level in
+distinct aggregate (a model has a coefficient per level, so the levels fit
+wherever the model does) and builds a single ``x`` array column: a 0/1 indicator for every level in
 code-point order, then the continuous columns, then the outcome's baseline.
 
 Every level gets an indicator.  Which indicator is dropped as the reference
@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 from effectual.study import Study
 
 
-class TooManyLevels(ValueError):
-    pass
-
-
 @dataclass
 class Design:
     names: list[str]
@@ -46,39 +42,16 @@ class Design:
         return self.names[j]
 
 
-def discover_levels(
-    df: DataFrame, categorical: Sequence[str], max_levels: int = 1000
-) -> dict[str, list[str]]:
-    """Sorted non-null levels of each categorical column (one distinct aggregate).
-
-    Level counts are checked against ``max_levels`` before anything is
-    collected: more levels than that raise instead of being encoded.
-    """
+def discover_levels(df: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted non-null levels of each categorical column (one distinct aggregate)."""
     if not categorical:
         return {}
-    stacked = df.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("level"))
-                for c in categorical
-            ])
-        ).alias("s")
-    ).select("s.variable", "s.level").where(F.col("level").isNotNull())
-    distinct = stacked.distinct()
-    # Check the level counts before collecting, so a column with too many
-    # levels fails here instead of filling the driver.
-    sizes = distinct.groupBy("variable").count().collect()
-    if any(r["count"] > max_levels for r in sizes):
-        raise TooManyLevels("a categorical column has more levels than the encoder accepts")
-    rows = distinct.collect()
+    pairs = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("level")) for c in categorical])
+    rows = df.select(F.explode(pairs).alias("s")).select("s.*").where("level IS NOT NULL").distinct().collect()
     out = {c: [] for c in categorical}
     for r in rows:
         out[r["variable"]].append(r["level"])
-    for c in out:
-        out[c].sort()
-        if len(out[c]) > max_levels:
-            raise TooManyLevels(f"{c} has more than {max_levels} levels")
-    return out
+    return {c: sorted(levels) for c, levels in out.items()}
 
 
 def build_design(
@@ -126,7 +99,7 @@ def encode(
 ) -> tuple[DataFrame, Design]:
     cats = list(study.categorical if categorical is None else categorical)
     cont = list(study.continuous if continuous is None else continuous)
-    levels = discover_levels(df, cats, study.max_levels)
+    levels = discover_levels(df, cats)
     design = build_design(levels, cont, baseline_slot)
     return df.withColumn("x", design_column(design)), design
 

@@ -26,6 +26,8 @@ from effectual.operators.design import Design, encode
 from effectual.study import Study
 
 SCORE_CLIP = 1e-6
+#: Least rows of a model, units of an arm (or its departures) and departures of a survival model.
+MIN_ROWS, MIN_ARM, MIN_EVENTS = 20, 5, 10
 
 
 class ValidationError(RuntimeError):
@@ -62,8 +64,8 @@ def weight_units(
     with_baseline: bool = True,
     excluded: Callable[[str], list[str]] | None = None,
     strict: bool = True,
-    min_rows: int = 20,
-    min_arm: int = 5,
+    min_rows: int = MIN_ROWS,
+    min_arm: int = MIN_ARM,
 ) -> WeightedUnits:
     """Fit propensity models per group and attach score, raw and trimmed weights.
 

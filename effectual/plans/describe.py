@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from effectual.functions import stats as S
 from effectual.functions.quantiles import exact_percentiles
+from effectual.operators.weighting import MIN_ARM, MIN_EVENTS, MIN_ROWS
 from effectual.plans._sql import PREPARED_CTE, UNITS_CTE
 from effectual.sources import units as U
 from effectual.study import DEFAULT_STUDY, Study
@@ -58,31 +59,19 @@ def prepared(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY)
 def restrict_population(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Drop units in never-treated levels of any categorical column; count arms.
 
-    The never-treated levels come from one aggregate over (column, level)
-    pairs; that table is bounded by the number of levels, so it is joined back
-    by broadcast.
+    Levels are found and looked up by aggregation and join, so their number
+    does not matter.
     """
     base = U.with_canonical(U.read_study(U.read_units(spark, tables_dir), study), study)
     base = base.where(U.binary_treatment(study))
-    t = study.treatment_col
-    levels = (
-        base.select(t, *[F.col(c).cast("string").alias(c) for c in study.categorical])
-        .unpivot([t], list(study.categorical), "variable", "level")
-        .where(F.col("level").isNotNull())
-        .groupBy("variable", "level")
-        .agg(F.max(t).alias("ever"))
-        .where(F.col("ever") == 0)
-    )
-    never = levels.collect()
-    if len(never) > study.max_levels * len(study.categorical):
-        raise ValueError("too many never-treated levels")
-    cond = F.lit(False)
-    for r in never:
-        cond = cond | (F.col(r["variable"]).cast("string") == F.lit(r["level"]))
-    flagged = base.select(F.col(t).cast("int").alias("treatment"), F.coalesce(cond, F.lit(False)).alias("drop"))
+    t = F.col(study.treatment_col).cast("int").alias("treatment")
+    pairs = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("level")) for c in study.categorical])
+    held = base.select(study.id_col, t, F.explode(pairs).alias("s")).select(study.id_col, "treatment", "s.*").where("level IS NOT NULL")
+    never = held.groupBy("variable", "level").agg(F.max("treatment").alias("ever")).where("ever = 0").drop("ever")
+    dropped = held.join(never, ["variable", "level"]).select(study.id_col).distinct().withColumn("dropped", F.lit(1))
+    flagged = base.select(study.id_col, t).join(dropped, study.id_col, "left")
     return flagged.groupBy("treatment").agg(
-        F.count_if(~F.col("drop")).alias("n_units"), F.count_if(F.col("drop")).alias("removed")
-    )
+        F.count_if(F.col("dropped").isNull()).alias("n_units"), F.count("dropped").alias("removed"))
 
 
 RESTRICT_POPULATION_SQL = f"""WITH {UNITS_CTE},
@@ -133,41 +122,35 @@ COMPLETE_CASES_SQL = f"WITH {COMPLETE_CASES_CTE}\nSELECT outcome, id FROM comple
 
 
 def validate_study(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each input rule as (scope, rule, observed, required, passed), in one pass per scope."""
+    """Each input rule as (scope, rule, observed, required, passed).
+
+    Every scope has its rows, also an outcome without any complete case.  The
+    estimating jobs apply the same rules and raise if one of theirs fails.
+    """
     from effectual.functions.dates import survival_columns
 
     units = U.read_study(U.read_units(spark, tables_dir), study)
-    bad = units.agg(F.count_if(~F.coalesce(U.binary_treatment(study), F.lit(False))).alias("v"))
-    rows = [bad.select(F.lit("input").alias("scope"), F.lit("bad_treatment").alias("rule"),
-                       F.col("v").alias("observed"), F.lit(0).cast("long").alias("required"))]
     p = U.prepared_units(U.read_units(spark, tables_dir), study)
-    cases = U.stacked_cases(p, study)
-    t = F.col("treatment")
-    per = cases.groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(t == 1).alias("treated"), F.count_if(t == 0).alias("control"))
-    for rule, req in (("rows", 20), ("treated", 5), ("control", 5)):
-        rows.append(per.select(F.col("outcome").alias("scope"), F.lit(rule).alias("rule"),
-                               F.col(rule).alias("observed"), F.lit(req).cast("long").alias("required")))
+    t = F.col(study.treatment_col)
+    rules = []
+    for o in study.outcomes:
+        complete = U.complete_filter([o, study.treatment_col, study.cluster_col, *U.covariates_of(study, o)])
+        rules += [(o, "rows", complete, MIN_ROWS), (o, "treated", complete & (t == 1), MIN_ARM), (o, "control", complete & (t == 0), MIN_ARM)]
     sv = survival_columns(study)
-    s = p.select(F.col(study.treatment_col).alias("t"), sv["days_observed"].alias("days"),
-                 sv["departed"].alias("dep"))
-    ev = (F.col("dep") == 1) & (F.col("days") > 0)
-    surv = s.agg(
-        F.count_if(ev).alias("events"),
-        F.count_if(ev & (F.col("t") == 1)).alias("treated_events"),
-        F.count_if(ev & (F.col("t") == 0)).alias("control_events"),
-        F.count_if(F.col("days") <= 0).alias("nonpositive_times"),
-    )
-    for rule, req in (("events", 10), ("treated_events", 5), ("control_events", 5), ("nonpositive_times", 0)):
-        rows.append(surv.select(F.lit("survival").alias("scope"), F.lit(rule).alias("rule"),
-                                F.col(rule).alias("observed"), F.lit(req).cast("long").alias("required")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    zero_rule = F.col("rule").isin("bad_treatment", "nonpositive_times")
-    return out.withColumn(
-        "passed", F.when(zero_rule, F.col("observed") == 0).otherwise(F.col("observed") >= F.col("required"))
-    )
+    left = (sv["departed"] == 1) & (sv["days_observed"] > 0)
+    rules += [("survival", "events", left, MIN_EVENTS), ("survival", "treated_events", left & (t == 1), MIN_ARM),
+              ("survival", "control_events", left & (t == 0), MIN_ARM), ("survival", "nonpositive_times", sv["days_observed"] <= 0, 0)]
+
+    def observed(rows: DataFrame, rules: list) -> DataFrame:
+        """One scan: a count per rule, then a row per rule."""
+        counts = rows.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(f"n{i}") for i, (_, _, c, _) in enumerate(rules)])
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(scope).alias("scope"), F.lit(rule).alias("rule"), F.col(f"n{i}").alias("observed"),
+                     F.lit(least).cast("long").alias("required")) for i, (scope, rule, _, least) in enumerate(rules)])))
+
+    bad = ("input", "bad_treatment", ~F.coalesce(U.binary_treatment(study), F.lit(False)), 0)
+    return observed(units, [bad]).unionByName(observed(p, rules)).withColumn(
+        "passed", F.when(F.col("required") == 0, F.col("observed") == 0).otherwise(F.col("observed") >= F.col("required")))
 
 
 def infer_column_kinds(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -567,7 +550,7 @@ def encode_design(
 
     p = prepared(spark, tables_dir, study)
     cc = U.complete_cases(p, study, outcome).withColumn("baseline", F.col(study.baseline_of(outcome)))
-    levels = discover_levels(cc, study.categorical, study.max_levels)
+    levels = discover_levels(cc, study.categorical)
     design = build_design(levels, list(study.continuous), "baseline")
     x = design_column(design)
     enc = cc.select(F.col(study.id_col).alias("id"), F.col(study.treatment_col).cast("double").alias("t"), x.alias("x"))

@@ -336,7 +336,7 @@ def vif(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY,
 
     p = _prepared(spark, tables_dir, study)
     cc = U.complete_cases(p, study, outcome).withColumn("baseline", F.col(study.baseline_of(outcome)))
-    levels = discover_levels(cc, study.categorical, study.max_levels)
+    levels = discover_levels(cc, study.categorical)
     design = build_design(levels, list(study.continuous), "baseline")
     enc = cc.select(design_column(design).alias("x"))
     width = design.width
@@ -680,7 +680,7 @@ def oof_propensity(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_
     filled = p.select(F.col(study.id_col).alias("id"), F.col(study.treatment_col).cast("int").alias("treatment"),
                       *[F.col(c) for c in study.categorical],
                       *[F.coalesce(F.col(c).cast("double"), F.lit(med.get(c))).alias(c) for c in nums])
-    levels = discover_levels(filled, study.categorical, study.max_levels)
+    levels = discover_levels(filled, study.categorical)
     design = build_design(levels, nums)
     arm_n = {r["treatment"]: r["count"] for r in filled.groupBy("treatment").count().collect()}
     k = max(2, min(5, min(arm_n.values())))

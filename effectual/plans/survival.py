@@ -324,8 +324,18 @@ def weighted_survival_units(
     spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, estimand: str = "ATT", trim=0.99
 ) -> W.WeightedUnits:
     """Survival units with ATT weights from a propensity model on the covariates (persisted)."""
-    return W.weight_units(survival_units(spark, tables_dir, study), study, "outcome", estimand=estimand, trim=trim,
-                          with_baseline=False)
+    return weigh_follow_up(survival_units(spark, tables_dir, study), study, estimand, trim)
+
+
+def weigh_follow_up(units: DataFrame, study: Study, estimand: str = "ATT", trim=0.99) -> W.WeightedUnits:
+    """Survival units with weights (persisted); refuses too few departures to compare the arms."""
+    wu = W.weight_units(units, study, "outcome", estimand=estimand, trim=trim, with_baseline=False)
+    left = F.col("event") == 1
+    n = wu.frame.agg(F.count_if(left).alias("all"), F.count_if(left & (F.col("treatment") == 1)).alias("treated")).first()
+    if n["all"] < W.MIN_EVENTS or min(n["treated"], n["all"] - n["treated"]) < W.MIN_ARM:
+        wu.release()
+        raise W.ValidationError(f"too few departures: {n['treated']} treated, {n['all'] - n['treated']} control")
+    return wu
 
 
 def _curves(wu: W.WeightedUnits) -> DataFrame:

@@ -55,9 +55,6 @@ class Study:
     end: _dt.date = _dt.date(2026, 12, 31)
     # Accepted exit-date spellings, tried in order after trimming.
     date_formats: tuple[str, ...] = ("yyyy-MM-dd", "M/d/yyyy")
-    # Upper bound on levels of one categorical column; encoding refuses more,
-    # which keeps every level table small enough to broadcast.
-    max_levels: int = 1000
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
