@@ -10,6 +10,8 @@ expressions on the small aggregated result, evaluated on the executors.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from effectual.functions.quantiles import exact_percentiles
 from effectual.operators.weighting import MIN_ARM, MIN_EVENTS, MIN_ROWS
 from effectual.plans._sql import PREPARED_CTE, UNITS_CTE
 from effectual.sources import units as U
+from effectual.sources.csv_units import read_csv_units
+from effectual.sources.sink import publish_tables
 from effectual.study import DEFAULT_STUDY, Study
 
 
@@ -52,6 +56,13 @@ SELECT id, team_id, treatment, region, organization_raw AS organization, job_fam
 FROM raw_units"""
 
 
+def import_csv(spark: SparkSession, path: str, out_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """``read_study`` for an export in CSV files; records that do not fit go to the table ``rejected_units`` in ``out_dir``."""
+    good, rejected = read_csv_units(spark, path)
+    publish_tables(spark, {"rejected_units": rejected}, out_dir, run_id=uuid4().hex)
+    return U.read_study(good, study)
+
+
 def prepared(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     return U.prepared_units(U.read_units(spark, tables_dir), study)
 

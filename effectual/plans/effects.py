@@ -256,11 +256,10 @@ def histogram_by_arm(
         wu.release()
 
 
-def effect_by_segment(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """treatment_effect inside every region and organization, for all outcomes, in shared passes.
+def _segment_weights(spark: SparkSession, tables_dir: str, study: Study) -> tuple[W.WeightedUnits, list[str]]:
+    """Weighted units of every (segment, outcome) pair as one model group each, and all segments.
 
-    Each (segment, outcome) is one model group: the stacked frame holds a row
-    per unit, outcome and segment it belongs to, and every Newton pass fits
+    The stacked frame holds a row per unit, outcome and segment it belongs to, and every Newton pass fits
     all groups at once.  The segment's own column leaves its covariates.
     """
     p = U.prepared_units(U.read_units(spark, tables_dir), study)
@@ -273,7 +272,32 @@ def effect_by_segment(spark: SparkSession, tables_dir: str, study: Study = DEFAU
     cases = U.stacked_cases(p, study, keep=["segment", "segcol"])
     cases = cases.withColumn("group", F.concat_ws("|", "segment", "outcome"))
     wu = W.weight_units(cases, study, "group", strict=False, excluded=lambda g: [g.split("=")[0]])
-    segments = [r["segment"] for r in p.select("segment").distinct().collect()]
+    return wu, [r["segment"] for r in p.select("segment").distinct().collect()]
+
+
+def balance_by_segment(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Balance table of every region and organization for all outcomes, with weights fitted inside the segment.
+
+    A segment and outcome without enough units, or whose covariates separate the arms, has one row marked 'skipped'.
+    """
+    wu, segments = _segment_weights(spark, tables_dir, study)
+    try:
+        table = W.balance(wu, {f"{s}|{o}": study.baseline_of(o) for s in segments for o in study.outcomes})
+        checked = W.balance_check(table, "group").select("group", "variable", "balanced", "n_imbalanced")
+        found = table.join(checked, ["group", "variable"]).withColumn("status", F.lit("ok"))
+        pairs = spark.createDataFrame([(f"{s}|{o}", s, o) for s in segments for o in study.outcomes],
+                                      "group string, segment string, outcome string")
+        out = pairs.join(found, "group", "left").withColumn("status", F.coalesce("status", F.lit("skipped")))
+        return _materialise(out.select(
+            "segment", "outcome", "variable", "status", "type", "mean_treated_before", "mean_control_before", "smd_before",
+            "mean_treated_after", "mean_control_after", "smd_after", "balanced", "n_imbalanced"))
+    finally:
+        wu.release()
+
+
+def effect_by_segment(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """treatment_effect inside every region and organization, for all outcomes, in shared passes."""
+    wu, segments = _segment_weights(spark, tables_dir, study)
     try:
         ok = wu.ok_groups()
         if ok:

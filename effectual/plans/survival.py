@@ -311,7 +311,11 @@ FROM spine s LEFT JOIN daily d USING (arm, day) JOIN size z USING (arm)"""
 
 def survival_units(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Prepared units with positive follow-up and complete covariates, in the stacked layout."""
-    f = follow_up(spark, tables_dir, study).where(F.col("days_observed") > 0)
+    return as_survival_units(follow_up(spark, tables_dir, study), study)
+
+
+def as_survival_units(followed: DataFrame, study: Study) -> DataFrame:
+    f = followed.where(F.col("days_observed") > 0)
     need = [study.treatment_col, study.cluster_col] + list(study.categorical) + list(study.continuous)
     return f.where(U.complete_filter(need)).select(
         F.lit("survival").alias("outcome"), F.col(study.id_col).alias("id"),
@@ -403,12 +407,17 @@ def _rmst_row(curve: DataFrame, horizon: int, rule: str) -> DataFrame:
         (F.col("rmst_treated") - F.col("rmst_control")).alias("difference"))
 
 
+def mean_survival(wu: W.WeightedUnits, horizon: int = 365, rule: str = "step") -> DataFrame:
+    """Restricted mean survival time per arm and their difference, as one row."""
+    return _rmst_row(_curves(wu), horizon, rule)
+
+
 def rmst(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, horizon: int = 365,
          rule: str = "step") -> DataFrame:
     """Restricted mean survival time to the horizon per arm and the difference."""
     wu = weighted_survival_units(spark, tables_dir, study)
     try:
-        return _small(_rmst_row(_curves(wu), horizon, rule))
+        return _small(mean_survival(wu, horizon, rule))
     finally:
         wu.release()
 
