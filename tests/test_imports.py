@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from effectual.plans import describe, retention
 from effectual.sources.csv_units import read_csv_units
+from effectual.sources.sink import read_published
 
 
 def test_csv_keeps_text_and_sets_misfits_aside(spark, tmp_path):
@@ -34,7 +35,7 @@ def test_import_equals_read_study(spark, tables_dir, tmp_path):
     assert got.dtypes == want.dtypes
     a, b = (x.toPandas().sort_values("id", ignore_index=True) for x in (got, want))
     pd.testing.assert_frame_equal(a, b, check_exact=True)
-    assert spark.read.parquet(f"{tmp_path}/out/rejected_units").isEmpty()
+    assert read_published(spark, f"{tmp_path}/out", "rejected_units").isEmpty()
 
 
 def test_retention_with_corrected_dates(spark, tables_dir, tmp_path):
@@ -43,7 +44,7 @@ def test_retention_with_corrected_dates(spark, tables_dir, tmp_path):
     for r in rows.values():
         assert r["rmst_difference"] == pytest.approx(r["rmst_treated"] - r["rmst_control"])
         assert r["hr_lower"] < r["hazard_ratio"] < r["hr_upper"]
-    saved = spark.read.parquet(f"{tmp_path}/corrected_follow_up").toPandas().set_index("id")
+    saved = read_published(spark, str(tmp_path), "corrected_follow_up").toPandas().set_index("id")
     units = spark.read.parquet(f"{tables_dir}/study_units.parquet").toPandas().drop_duplicates("id").set_index("id")
     notices = spark.read.parquet(f"{tables_dir}/exit_notices.parquet").toPandas().sort_values(["recorded_at", "notice_id"])
     current = notices.drop_duplicates("unit_id", keep="last").set_index("unit_id")
