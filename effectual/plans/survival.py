@@ -422,9 +422,18 @@ def rmst(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, hor
         wu.release()
 
 
-def rmst_bootstrap(
-    spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, horizon: int = 365, replicates: int = 500,
-    seed: int = 42, by_team: bool = False, min_arm: int = 5, min_replicates: int = 50,
+def rmst_bootstrap(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, **options) -> DataFrame:
+    """Percentile interval of the RMST difference; ``options`` are those of ``bootstrap_rmst``."""
+    wu = weighted_survival_units(spark, tables_dir, study)
+    try:
+        return bootstrap_rmst(wu, study, **options)
+    finally:
+        wu.release()
+
+
+def bootstrap_rmst(
+    wu: W.WeightedUnits, study: Study, horizon: int = 365, replicates: int = 500, seed: int = 42,
+    by_team: bool = False, min_arm: int = 5, min_replicates: int = 50,
 ) -> DataFrame:
     """Percentile interval of the RMST difference from resampled units, weights held fixed.
 
@@ -432,27 +441,20 @@ def rmst_bootstrap(
     ``by_team``) hashed from the key, replicate and seed.  All replicates'
     curves are computed together on the (replicate, arm, day) grid.
     """
-    wu = weighted_survival_units(spark, tables_dir, study)
-    try:
-        point = _rmst_row(_curves(wu), horizon, "step").first()["difference"]
-        key = "cluster" if by_team else "id"
-        grid = SV.bootstrap_grid(wu.frame, key, "treatment", "time", "event", "weight", replicates, seed,
-                                 max(horizon, study.study_days))
-        sizes = grid.groupBy("replicate", "g").agg(F.sum("n").alias("n_arm"))
-        curve = SV.km_from_grid(grid, ["replicate", "g"])
-        area = SV.rmst_area(curve, ["replicate", "g"], horizon, "step")
-        per = area.join(sizes, ["replicate", "g"]).groupBy("replicate").agg(
-            F.max(F.when(F.col("g") == 1, F.col("rmst"))).alias("r1"),
-            F.max(F.when(F.col("g") == 0, F.col("rmst"))).alias("r0"),
-            F.min("n_arm").alias("n_min"), F.count(F.lit(1)).alias("arms"))
-        ok = per.where((F.col("arms") == 2) & (F.col("n_min") >= min_arm)).select(
-            (F.col("r1") - F.col("r0")).alias("diff"))
-        stats = ok.agg(F.count(F.lit(1)).alias("n"), F.percentile("diff", [0.025, 0.975]).alias("q")).first()
-    finally:
-        wu.release()
+    point = _rmst_row(_curves(wu), horizon, "step").first()["difference"]
+    grid = SV.bootstrap_grid(wu.frame, "cluster" if by_team else "id", "treatment", "time", "event", "weight", replicates,
+                             seed, max(horizon, study.study_days))
+    sizes = grid.groupBy("replicate", "g").agg(F.sum("n").alias("n_arm"))
+    area = SV.rmst_area(SV.km_from_grid(grid, ["replicate", "g"]), ["replicate", "g"], horizon, "step")
+    per = area.join(sizes, ["replicate", "g"]).groupBy("replicate").agg(
+        F.max(F.when(F.col("g") == 1, F.col("rmst"))).alias("r1"),
+        F.max(F.when(F.col("g") == 0, F.col("rmst"))).alias("r0"),
+        F.min("n_arm").alias("n_min"), F.count(F.lit(1)).alias("arms"))
+    ok = per.where((F.col("arms") == 2) & (F.col("n_min") >= min_arm)).select((F.col("r1") - F.col("r0")).alias("diff"))
+    stats = ok.agg(F.count(F.lit(1)).alias("n"), F.percentile("diff", [0.025, 0.975]).alias("q")).first()
     n = int(stats["n"])
     lo, hi = (stats["q"][0], stats["q"][1]) if n >= min_replicates else (None, None)
     sig = None if lo is None else bool(lo > 0 or hi < 0)
-    return spark.createDataFrame([(float(point), lo, hi, sig, n)],
-                                 "difference double, ci_lower double, ci_upper double, significant boolean, "
-                                 "n_replicates int")
+    return wu.frame.sparkSession.createDataFrame(
+        [(float(point), lo, hi, sig, n)],
+        "difference double, ci_lower double, ci_upper double, significant boolean, n_replicates int")
