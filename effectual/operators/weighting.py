@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,53 +106,53 @@ def weight_units(
 
     def scores(c):
         grp = c[group_col]
-        t = c["treatment"].astype(float)
-        e = np.full(len(t), np.nan)
+        e = np.full(len(grp), np.nan)
         for g in np.unique(grp):
             m = grp == g
-            if g not in betas:
-                continue
-            z = sp[g].build({"x": c["x"][m]})
-            e[m] = np.clip(_glm._sigmoid(z @ betas[g]), SCORE_CLIP, 1 - SCORE_CLIP)
-        pt = np.array([p1.get(g, np.nan) for g in grp]) if len(grp) else np.zeros(0)
-        if estimand == "ATE":
-            if stabilize:
-                w = np.where(t == 1, pt / e, (1 - pt) / (1 - e))
-            else:
-                w = np.where(t == 1, 1 / e, 1 / (1 - e))
-        elif estimand == "ATT":
-            odds = e / (1 - e)
-            w = np.where(t == 1, 1.0, (pt if stabilize else 1.0) * odds)
-        else:
-            raise ValueError(f"unknown estimand {estimand}")
-        return {"score": e, "raw_weight": w}
-
-    keep = [c for c in enc.columns]
-    scored = map_rows(
-        enc.where(F.col(group_col).isin(ok)) if ok else enc.limit(0),
-        keep,
-        [group_col, "x", "treatment"],
-        scores,
-        [T.StructField("score", T.DoubleType()), T.StructField("raw_weight", T.DoubleType())],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    caps = {}
-    if trim is not None and ok:
-        q = exact_percentiles(scored, "raw_weight", [trim], by=[group_col]).collect()
-        caps = {r[group_col]: r["value"] for r in q}
-    weight = F.col("raw_weight")
-    if caps:
-        cap_expr = None
-        for g, cap in caps.items():
-            cond = F.col(group_col) == F.lit(g)
-            cap_expr = F.when(cond, F.lit(cap)) if cap_expr is None else cap_expr.when(cond, F.lit(cap))
-        weight = F.least(F.col("raw_weight"), cap_expr)
-    frame = scored.withColumn("weight", weight).persist(StorageLevel.MEMORY_AND_DISK)
-    frame.count()
-    scored.unpersist()
+            if g in betas:
+                z = sp[g].build({"x": c["x"][m]})
+                e[m] = np.clip(_glm._sigmoid(z @ betas[g]), SCORE_CLIP, 1 - SCORE_CLIP)
+        return {"score": e}
+
+    scored = map_rows(enc.where(F.col(group_col).isin(ok)) if ok else enc.limit(0), list(enc.columns), [group_col, "x"],
+                      scores, [T.StructField("score", T.DoubleType())])
+    frame, caps = _weigh(scored, group_col, p1, estimand, trim, stabilize)
     enc.unpersist()
     return WeightedUnits(frame, design, stats, specs, fits, status, p1, caps, group_col, estimand)
 
 
+def _raw_weight(share: Column, estimand: str, stabilize: bool) -> Column:
+    """Inverse-probability weight from the ``score``; ``share`` is the treated part of the group."""
+    e, treated = F.col("score"), F.col("treatment") == 1
+    p1, p0 = (share, 1 - share) if stabilize else (F.lit(1.0), F.lit(1.0))
+    if estimand == "ATE":
+        return F.when(treated, p1 / e).otherwise(p0 / (1 - e))
+    if estimand == "ATT":
+        return F.when(treated, F.lit(1.0)).otherwise(p1 * e / (1 - e))
+    raise ValueError(f"unknown estimand {estimand}")
+
+
+def _weigh(scored: DataFrame, group_col: str, p1: dict, estimand: str, trim: float | None, stabilize: bool) -> tuple[DataFrame, dict]:
+    """``scored`` with raw and capped weights (persisted), and the cap of each group."""
+    share = _lookup([group_col], {(g,): v for g, v in p1.items()}).cast("double")
+    raw = scored.withColumn("raw_weight", _raw_weight(share, estimand, stabilize)).persist(StorageLevel.MEMORY_AND_DISK)
+    caps = {}
+    if trim is not None and p1:
+        caps = {r[group_col]: r["value"] for r in exact_percentiles(raw, "raw_weight", [trim], by=[group_col]).collect()}
+    cap = _lookup([group_col], {(g,): v for g, v in caps.items()}).cast("double")
+    frame = raw.withColumn("weight", F.least("raw_weight", cap)).persist(StorageLevel.MEMORY_AND_DISK)
+    frame.count()
+    raw.unpersist()
+    return frame, caps
+
+
+def reweigh(wu: WeightedUnits, estimand: str, trim: float | None = 0.99, stabilize: bool = True) -> WeightedUnits:
+    """The same units and scores (persisted anew) with the weights of another estimand."""
+    scored = wu.frame.drop("raw_weight", "weight")
+    frame, caps = _weigh(scored, wu.group_col, wu.p1, estimand, trim, stabilize)
+    return replace(wu, frame=frame, caps=caps, estimand=estimand)
+
+
 def propensity_table(wu: WeightedUnits, group: str, rename: dict | None = None):
     """Coefficient rows (term, estimate, std_error, z, p_value) of one group's model.
 

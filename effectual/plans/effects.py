@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from effectual.functions.dates import survival_columns
 from effectual.functions.frames import small_frame
 from effectual.operators import multitest as MT
 from effectual.operators import outcome as O
@@ -47,20 +48,64 @@ def weighted(
 _materialise = small_frame
 
 
-def treatment_effect(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def treatment_effect(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, estimand: str = "ATE") -> DataFrame:
     """Adjusted effect of the programme on each follow-up score.
 
-    Stabilised ATE weights capped at the pooled 0.99 quantile, then weighted
-    least squares of the score on treatment and covariates with errors
-    clustered on team.
+    Stabilised weights for the average effect on all units (``ATE``) or on the
+    treated (``ATT``), capped at the pooled 0.99 quantile, then weighted least
+    squares of the score on treatment and covariates with errors clustered on
+    team.  The study's binary outcomes get a logistic model instead.
     """
-    wu = weighted(spark, tables_dir, study)
+    wu = weighted(spark, tables_dir, study, estimand=estimand)
     try:
-        return _materialise(O.treatment_effects(wu))
+        return _materialise(O.treatment_effects(wu, study.binary_outcomes))
     finally:
         wu.release()
 
 
+def departure_cases(prepared: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Units followed up after the origin with complete covariates, and whether they left within the year as ``y``."""
+    sv = survival_columns(study)
+    need = [study.treatment_col, study.cluster_col, *study.categorical, *study.continuous]
+    return prepared.where((sv["days_observed"] > 0) & U.complete_filter(need)).select(
+        F.lit("departed").alias("outcome"), F.col(study.id_col).alias("id"), F.col(study.cluster_col).alias("cluster"),
+        F.col(study.treatment_col).cast("int").alias("treatment"), sv["departed"].cast("double").alias("y"),
+        *study.categorical, *[F.col(c).cast("double").alias(c) for c in study.continuous])
+
+
+def compare_estimands(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Effect on all units and on the treated, for every follow-up score and for leaving within the year.
+
+    All four propensity models are fitted in the same passes and serve both estimands.  ``gap`` is the effect on the
+    treated less the one on all.
+    """
+    p = U.prepared_units(U.read_units(spark, tables_dir), study)
+    # Without a baseline of its own, departure gets a constant one, which no model takes in.
+    cases = U.stacked_cases(p, study).unionByName(departure_cases(p, study).withColumn("baseline", F.lit(0.0)))
+    binary = ("departed", *study.binary_outcomes)
+    on_all = W.weight_units(cases, study, "outcome")
+    found = {}
+    try:
+        absent = sorted({*study.outcomes, "departed"} - set(on_all.status))
+        if absent:
+            raise W.ValidationError(f"{absent[0]} has no complete cases")
+        found["ATE"] = O.treatment_effects(on_all, binary).collect()
+        on_treated = W.reweigh(on_all, "ATT")
+        try:
+            found["ATT"] = O.treatment_effects(on_treated, binary).collect()
+        finally:
+            on_treated.release()
+    finally:
+        on_all.release()
+    effect = {(r["outcome"], e): r["effect"] for e, rows in found.items() for r in rows}
+    rows = [(r["outcome"], e, "log_odds" if r["outcome"] in binary else "difference", r["effect"], r["std_error"], r["ci_lower"],
+             r["ci_upper"], r["p_value"], r["mean_treated"], r["mean_control"], r["n_units"], r["ess"],
+             effect[r["outcome"], "ATT"] - effect[r["outcome"], "ATE"]) for e, rows in found.items() for r in rows]
+    return spark.createDataFrame(rows, "outcome string, estimand string, scale string, effect double, std_error double, "
+                                       "ci_lower double, ci_upper double, p_value double, mean_treated double, "
+                                       "mean_control double, n_units bigint, ess double, gap double")
+
+
 def effect_summary(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Adjusted effects with Benjamini-Hochberg p-values across outcomes and stars."""
     te = treatment_effect(spark, tables_dir, study).withColumn("family", F.lit(1))
@@ -185,17 +230,7 @@ def weighted_gee_binomial(spark: SparkSession, tables_dir: str, study: Study = D
     Rows are prepared units with a positive survival time and complete
     covariates (no baseline); the propensity model uses the same covariates.
     """
-    from effectual.functions.dates import survival_columns
-
-    p = U.prepared_units(U.read_units(spark, tables_dir), study)
-    sv = survival_columns(study)
-    p = p.withColumn("days_observed", sv["days_observed"]).withColumn("departed", sv["departed"])
-    need = [study.treatment_col, study.cluster_col] + list(study.categorical) + list(study.continuous)
-    cases = p.where((F.col("days_observed") > 0) & U.complete_filter(need)).select(
-        F.lit("departed").alias("outcome"), F.col(study.id_col).alias("id"),
-        F.col(study.cluster_col).alias("cluster"), F.col(study.treatment_col).cast("int").alias("treatment"),
-        F.col("departed").cast("double").alias("y"), *[F.col(c) for c in study.categorical],
-        *[F.col(c).cast("double").alias(c) for c in study.continuous])
+    cases = departure_cases(U.prepared_units(U.read_units(spark, tables_dir), study), study)
     wu = W.weight_units(cases, study, "outcome", with_baseline=False)
     try:
         fit = O.fit_outcome(wu, "binomial")["departed"]
@@ -324,10 +359,9 @@ def effect_by_segment(spark: SparkSession, tables_dir: str, study: Study = DEFAU
 def write_results(spark: SparkSession, tables_dir: str, out_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Write effects, balance and weight diagnostics as Parquet tables under ``out_dir``.
 
-    Each table is written to a staging folder of this run and moved into
-    place only after all three writes succeed, so a failed run leaves the
-    previous tables visible and no partial one.  A table being replaced is
-    moved aside under ``_replaced/<run>`` rather than deleted.
+    All three appear at once, as a new version of the folder, after every write
+    has succeeded; a failed run leaves the tables of the run before.
+    ``read_published`` reads the newest.
     """
     wu = weighted(spark, tables_dir, study)
     try:

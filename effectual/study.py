@@ -37,6 +37,8 @@ class Study:
         ("workload_index_mgr", "baseline_workload"),
         ("stay_intention_index_mgr", "baseline_stay_intention"),
     )
+    # Outcomes that are 0 or 1; their effects are log odds ratios.
+    binary_outcomes: tuple[str, ...] = ()
     exit_date_col: str = "exit_date"
     dose_col: str = "training_hours"
     # A score left in the export by its producer; it leaks the assignment
