@@ -98,6 +98,25 @@ def _sigmoid(z):
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
+def _sums_outside_folds(df: DataFrame, group_col: str, fold_col: str, inputs: list[str], model_sums: Callable, widths: dict) -> dict:
+    """{(group, fold): sums over the group's rows outside the fold}, for the models in ``widths``."""
+    def trained(group, fold):
+        return sorted(m for m in widths if m[0] == group and m[1] != fold)
+
+    def fn(kv, c):
+        return np.concatenate([np.zeros(1), *[model_sums(m, c) for m in trained(*kv)]])
+
+    part = df.where(F.col(group_col).isin(sorted({g for g, _ in widths})))
+    out = {}
+    for key, v in collect_sums(part, [group_col, fold_col], inputs, fn).items():
+        at = 1
+        for m in trained(*key):
+            end = at + tri_width(widths[m]) + widths[m] + 1
+            out[m] = out.get(m, 0.0) + v[at:end]
+            at = end
+    return out
+
+
 def logistic_fit(
     df: DataFrame,
     group_col: str,
@@ -106,9 +125,14 @@ def logistic_fit(
     w_col: str | None = None,
     max_iter: int = 50,
     tol: float = 1e-9,
+    fold_col: str | None = None,
 ) -> dict:
     """Weighted logistic MLE per group by Newton-Raphson with step halving.
 
+    With ``fold_col``, ``specs`` is keyed by (group, fold), and each model is
+    fitted on the group's rows of all other folds.  A row is read once per pass
+    and counts in every model that it trains.
+
     Returns {group: dict(beta, info, loglik, converged)}; ``info`` is the
     observed information X'WVX at the solution.
     """
@@ -124,8 +148,7 @@ def logistic_fit(
         betas = {g: state[g]["beta"] for g in pending}
         sp = {g: specs[g] for g in pending}
 
-        def fn(kv, c, betas=betas, sp=sp):
-            g = kv[0]
+        def model_sums(g, c, betas=betas, sp=sp):
             z = sp[g].build(c)
             y = c[y_col].astype(float)
             w = c[w_col].astype(float) if w_col else np.ones_like(y)
@@ -138,12 +161,15 @@ def logistic_fit(
             q = z.shape[1]
             return np.concatenate([info[np.triu_indices(q)], score, [ll]])
 
-        part = df.where(F.col(group_col).isin(list(pending)))
-        sums = collect_sums(part, [group_col], inputs, fn)
+        if fold_col is None:
+            part = df.where(F.col(group_col).isin(list(pending)))
+            sums = {g: v for (g,), v in collect_sums(part, [group_col], inputs, lambda kv, c: model_sums(kv[0], c)).items()}
+        else:
+            sums = _sums_outside_folds(df, group_col, fold_col, inputs, model_sums, {g: specs[g].width() for g in pending})
         for g in list(pending):
             st = state[g]
             q = specs[g].width()
-            v = sums.get((g,))
+            v = sums.get(g)
             if v is None:
                 pending.discard(g)
                 continue
