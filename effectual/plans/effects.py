@@ -28,6 +28,7 @@ from effectual.sources import units as U
 from effectual.study import DEFAULT_STUDY, Study
 
 DEFAULT_OUTCOME = "manager_efficacy_index"
+SEGMENT_COLUMNS = ("region", "organization")
 
 
 def weighted(
@@ -298,12 +299,7 @@ def _segment_weights(spark: SparkSession, tables_dir: str, study: Study) -> tupl
     all groups at once.  The segment's own column leaves its covariates.
     """
     p = U.prepared_units(U.read_units(spark, tables_dir), study)
-    seg_cols = ("region", "organization")
-    seg = F.explode(F.array_compact(F.array(*[
-        F.when(F.col(c).isNotNull(), F.struct(F.concat(F.lit(f"{c}="), F.col(c)).alias("segment"),
-                                              F.lit(c).alias("segcol")))
-        for c in seg_cols])))
-    p = p.select("*", seg.alias("s")).select("*", "s.segment", "s.segcol").drop("s")
+    p = U.with_segments(p, SEGMENT_COLUMNS)
     cases = U.stacked_cases(p, study, keep=["segment", "segcol"])
     cases = cases.withColumn("group", F.concat_ws("|", "segment", "outcome"))
     wu = W.weight_units(cases, study, "group", strict=False, excluded=lambda g: [g.split("=")[0]])

@@ -45,8 +45,8 @@ def read_study(units: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row per unit id, NaN as null, without the leaked score column.
 
     Rows that share an id are exact copies in the export, so keeping any one
-    of them is exact.  The de-duplication is a hash aggregate on the id, which
-    combines map-side before the shuffle.
+    of them is exact.  Copies that meet in a task are combined before the
+    shuffle, which carries only the columns that the job reads.
     """
     kept = [c for c in units.columns if c not in study.leaked_cols]
     return nan_to_null(units.select(*kept).dropDuplicates([study.id_col]))
@@ -92,6 +92,13 @@ def prepared_units(units: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     return with_canonical(read_study(kept, study), study)
 
 
+def with_segments(prepared: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per unit and segment it belongs to: ``segment`` (``column=level``) and ``segcol``, the column."""
+    of = F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.concat(F.lit(f"{c}="), F.col(c)).alias("segment"), F.lit(c).alias("segcol")))
+                   for c in columns])
+    return prepared.select("*", F.inline(F.array_compact(of)))
+
+
 def covariates_of(study: Study, outcome: str | None, baseline: bool = True) -> list[str]:
     cols = list(study.categorical) + list(study.continuous)
     if outcome is not None and baseline:
