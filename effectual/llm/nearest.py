@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TABLES = 4
-PROBES = 0.28
+#: One table with every axis probed measures each candidate once, so nothing is missed.
+TABLES = 1
+PROBES = 1.0
 #: Vectors and queries that meet in one block of inner products.
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
 
@@ -77,12 +78,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     """The ``k`` rows of ``vectors`` with the largest inner product with each row of ``queries``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` in double precision; ties go to the smaller id.
-    A query never finds its own id; a query with fewer candidates gets all that were found.
+    A query never finds its own id; a query with fewer than ``k`` candidates gets them all.
 
     In each of ``tables`` random rotations every vector is filed under its nearest signed axis.  A query probes the
     share ``probes`` of the axes that are nearest to it and is measured exactly against all that is filed there.
-    Vectors are filed by direction and by the power of two of their length: inner products favour long vectors, and
-    each length has its own axes to probe.
+    By default it probes every axis, and the result is exact.  A lower share saves work where near neighbours point
+    the same way, but can miss others: long vectors at wide angles, and all where most vectors point away from the query.
 
     Files are cut into blocks of bounded size, and so are the queries that probe them, so neither a common vector
     nor a common direction ends up in one task; a block returns ``k`` rows per query rather than its pairs.
@@ -130,14 +131,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     def measure(a: pa.Table, b: pa.Table) -> pa.Table:
         if not a.num_rows or not b.num_rows:
             return pa.table({"query_id": b["id"].slice(0, 0), "vec_id": a["id"].slice(0, 0), "score": pa.array([], pa.float64())})
-        found = top_of_block(_matrix(b["v"]), b["id"].to_numpy(), _matrix(a["v"]), a["id"].to_numpy(), k)
+        ids = a["id"].to_numpy()
+        repeats = int(np.unique(ids, return_counts=True)[1].max())  # so many rows of one id may stand before the next
+        found = top_of_block(_matrix(b["v"]), b["id"].to_numpy(), _matrix(a["v"]), ids, k * repeats)
         return pa.table({"query_id": pa.array(found[0], b["id"].type), "vec_id": pa.array(found[1], a["id"].type), "score": pa.array(found[2], pa.float64())})
 
     keys = ["file", "band", "rows", "cols"]
     right = right.toDF(*right.columns)  # columns of its own, for the grouping below
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(measure, f"query_id {kind}, vec_id {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

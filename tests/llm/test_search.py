@@ -102,6 +102,18 @@ def test_nearest_neighbours_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [900.0, 5.0]), (4, [0.0, 0.0]), (5, None), (6, [float("nan"), 1.0]),
             (7, [None, 1.0]), (8, [float("inf"), 0.0]), (2, [1.0, 0.0]), (9, [-1.0, 0.0])]
     v = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("file", F.lit(1))
-    got = [(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest.nearest_neighbours(v, v.where("vec_id IN (0, 4)"), k=3, probes=1.0).collect()]
+    got = [(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest.nearest_neighbours(v, v.where("vec_id IN (0, 4)"), k=3).collect()]
     assert sorted(got) == [(0, 1, 3, 900.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0)]
+    assert [r.vec_id for r in nearest.nearest_neighbours(v, v.where("vec_id = 0")).orderBy("rank").collect()] == [3, 1, 2, 9]
     assert nearest.nearest_neighbours(v.limit(0), v).count() == 0
+
+
+def test_a_query_against_the_common_direction_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(0, 0.05, (400, 16)) + np.eye(16)[0]
+    x[0] = -x[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = [r.vec_id for r in nearest.nearest_neighbours(rows, rows.where("vec_id = 0")).orderBy("rank").collect()]
+    assert got == brute_force(list(range(400)), x, [0], 20)[0]
+    few = rows.where("vec_id < 15")
+    assert nearest.nearest_neighbours(few, few).count() == 15 * 14
