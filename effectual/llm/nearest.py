@@ -93,14 +93,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     index = _usable(vectors, id_col, vector_col)
     asked = _usable(queries, id_col, vector_col).select("id", F.col("v").cast(index.schema["v"].dataType))
     kind = index.schema["id"].dataType.simpleString()
-    schema = f"file int, band int, id {kind}, v {index.schema['v'].dataType.simpleString()}"
+    schema = f"file int, id {kind}, v {index.schema['v'].dataType.simpleString()}"
 
     def filed(batches):
         for b in batches:
             if b.num_rows:
                 x = _matrix(b["v"])
                 for t in range(tables):
-                    yield _rows(nearest_axis(x, t) + t * _axes(x), _bands(x), b["id"], b["v"])
+                    yield _rows(nearest_axis(x, t) + t * _axes(x), b["id"], b["v"])
 
     def probing(batches):
         for b in batches:
@@ -109,15 +109,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
                 for t in range(tables):
                     axes = probed_axes(x, t, probes)
                     take = pa.array(np.repeat(np.arange(len(x)), axes.shape[1]))
-                    yield _rows(axes.ravel() + t * _axes(x), np.zeros(axes.size), b["id"].take(take), b["v"].take(take))
+                    yield _rows(axes.ravel() + t * _axes(x), b["id"].take(take), b["v"].take(take))
 
     files = index.mapInArrow(filed, schema)
     probed = asked.mapInArrow(probing, schema)
-    # One row per file and band: at most tables x 2 x dimensions x 2100, whatever the number of vectors.
-    sizes = files.groupBy("file", "band").agg(F.count("*").alias("n"))
+    # One row per file: at most tables x 4 x dimensions, whatever the number of vectors.
+    sizes = files.groupBy("file").agg(F.count("*").alias("n"))
     asks = probed.groupBy("file").agg(F.count("*").alias("m"))
     grid = F.broadcast(sizes.join(asks, "file").select(
-        "file", "band", F.ceil(F.col("n") / BLOCK_VECTORS).alias("rows"), F.ceil(F.col("m") / BLOCK_QUERIES).alias("cols")))
+        "file", F.ceil(F.col("n") / BLOCK_VECTORS).alias("rows"), F.ceil(F.col("m") / BLOCK_QUERIES).alias("cols")))
 
     def part(n: str, seed: int):
         return F.pmod(F.xxhash64(F.lit(seed), "id"), F.col(n)).alias(n)
@@ -125,8 +125,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     def each(n: str):
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1)).alias(n)
 
-    left = files.join(grid, ["file", "band"]).select("file", "band", part("rows", 1), "cols", "id", "v").select("file", "band", "rows", each("cols"), "id", "v")
-    right = probed.drop("band").join(grid, "file").select("file", "band", "rows", part("cols", 2), "id", "v").select("file", "band", each("rows"), "cols", "id", "v")
+    left = files.join(grid, "file").select("file", part("rows", 1), "cols", "id", "v").select("file", "rows", each("cols"), "id", "v")
+    right = probed.join(grid, "file").select("file", "rows", part("cols", 2), "id", "v").select("file", each("rows"), "cols", "id", "v")
 
     def measure(a: pa.Table, b: pa.Table) -> pa.Table:
         if not a.num_rows or not b.num_rows:
@@ -136,7 +136,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
         found = top_of_block(_matrix(b["v"]), b["id"].to_numpy(), _matrix(a["v"]), ids, k * repeats)
         return pa.table({"query_id": pa.array(found[0], b["id"].type), "vec_id": pa.array(found[1], a["id"].type), "score": pa.array(found[2], pa.float64())})
 
-    keys = ["file", "band", "rows", "cols"]
+    keys = ["file", "rows", "cols"]
     right = right.toDF(*right.columns)  # columns of its own, for the grouping below
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(measure, f"query_id {kind}, vec_id {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -163,11 +163,5 @@ def _axes(x: np.ndarray) -> int:
     return 2 << max(0, x.shape[1] - 1).bit_length()
 
 
-def _bands(x: np.ndarray) -> np.ndarray:
-    """Power of two nearest to each row's length, so that lengths near 1 fall in one band."""
-    top = np.abs(x).max(1)
-    return np.rint(np.log2(top) + np.log2(np.sqrt(((x / top[:, None]) ** 2).sum(1))))
-
-
-def _rows(file: np.ndarray, band: np.ndarray, ids: pa.Array, v: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(file.astype(np.int32)), pa.array(band.astype(np.int32)), ids, v], ["file", "band", "id", "v"])
+def _rows(file: np.ndarray, ids: pa.Array, v: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(file.astype(np.int32)), ids, v], ["file", "id", "v"])

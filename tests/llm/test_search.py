@@ -117,3 +117,15 @@ def test_a_query_against_the_common_direction_gets_all_its_neighbours(spark):
     assert got == brute_force(list(range(400)), x, [0], 20)[0]
     few = rows.where("vec_id < 15")
     assert nearest.nearest_neighbours(few, few).count() == 15 * 14
+
+
+def test_neighbours_among_vectors_of_mixed_lengths(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(2000, 32)) * rng.lognormal(0, 1, (2000, 1))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest.nearest_neighbours(rows, rows.where("vec_id % 20 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    want = brute_force(list(range(2000)), x, range(0, 2000, 20), 20)
+    recall = np.mean([len(found[q] & set(v)) / 20 for q, v in want.items()])
+    assert recall >= 0.99, recall
