@@ -27,6 +27,9 @@ _BASE = {
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 
+_HEX = "[0-9A-Fa-f]{1,4}"
+#: What may stand between two digits of a telephone number; a parenthesis opens only around an area code.
+_GAP = r"(?:[\x20./-]{1,2}|\)[\x20./-]{0,2}|[\x20./-]?\((?=[0-9]{2,5}\)))?"
 _OPEN, _CLOSE = r"\x20?[\[({<]\x20?", r"\x20?[\])}>]\x20?"
 #: Generators of further candidates.  They aim at recall: most of what they propose is no personal
 #: data, and their spans overlap each other and the base spans.
@@ -34,11 +37,14 @@ _MORE = {
     "email": (r"[\[({<]\x20?(?:at|AT|@)\x20?[\])}>]",
               rf"(?<![{_LOCAL}])[{_LOCAL}]{{1,64}}+{_OPEN}(?:at|AT|@){_CLOSE}[A-Za-z0-9-]{{1,63}}+"
               rf"(?:(?:\.|{_OPEN}(?:dot|DOT|\.){_CLOSE})[A-Za-z0-9-]{{1,63}}+){{1,5}}+"),
-    "ip": (r":[0-9A-Fa-f]{1,4}:", r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])"),
+    "ip": (r":[0-9A-Fa-f]{0,4}:",
+           rf"(?<![0-9A-Fa-f:])(?:{_HEX}:){{7}}{_HEX}(?![0-9A-Fa-f:])"
+           rf"|(?:(?<![\w:])|(?<=[G-Zg-z]:))(?:{_HEX}(?::{_HEX}){{0,6}}+::(?:{_HEX}(?::{_HEX}){{0,5}}+)?|::{_HEX}(?::{_HEX}){{0,6}}+)(?!:?\w|::)"),
     "card": (r"[0-9][\x20./-]?[0-9][\x20./-]?[0-9]",
              r"(?<![0-9])(?<![0-9][\x20./-])[0-9](?:[\x20./-]?[0-9]){12,18}+(?![\x20./-]?[0-9])"),
-    "phone": (r"[0-9][\x20()./-]{1,2}[0-9]",
-              r"(?<![0-9+])(?<![0-9][\x20()./-])\(?[0-9]{2,5}[)]?(?:[\x20./-]{1,2}[0-9]{2,5}){1,4}+(?![\x20./-]?[0-9])"),
+    "phone": (r"[0-9](?:[\x20()./-]{1,2}[0-9]|[0-9]{6})",
+              rf"(?<![0-9+])(?<![0-9][\x20()./-])(?:\(?[0-9](?:{_GAP}[0-9]){{6,11}}+(?!{_GAP}[0-9])"
+              r"|\(?[0-9]{2,5}[)]?(?:[\x20./-]{1,2}[0-9]{2,5}){1,4}+(?![\x20./-]?[0-9]))"),
 }
 
 _CUES = {
@@ -118,11 +124,18 @@ def training_candidates(spark: SparkSession, rows: int) -> DataFrame:
     plain, decoy = pick(3, "the ", "and ", "of a ", "in "), pick(4, "order ", "version ", "isbn ", "invoice ", "serial ", "$", "page ")
     sep = pick(5, " ", "-", ".")
     groups = [number(10 + i, 4) for i in range(4)]
+    form = F.pmod(F.col("id"), F.lit(6))
+    short = form < 3
+    tail = F.lower(F.hex(F.pmod(F.xxhash64("id", F.lit(28)), F.lit(65536))))
     value = {
         "email": F.concat(F.lit("someone"), number(6, 2), pick(7, " [at] ", "(at)", " (at) "), F.lit("host"), pick(8, " [dot] ", "."), F.lit("org")),
-        "ip": F.concat_ws(":", *[F.lower(F.hex(F.pmod(F.xxhash64("id", F.lit(20 + i)), F.lit(65536)))) for i in range(8)]),
+        "ip": F.when(short & F.col("private"), F.concat(pick(14, "2001:db8::", "fe80::", "2001:db8:12::7:"), tail))
+               .when(short, pick(14, "add::bad", "1::2", "::3", "a::b", "feed::dad"))
+               .otherwise(F.concat_ws(":", *[F.lower(F.hex(F.pmod(F.xxhash64("id", F.lit(20 + i)), F.lit(65536)))) for i in range(8)])),
         "card": F.concat(groups[0], sep, groups[1], sep, groups[2], sep, groups[3]),
-        "phone": F.when(F.pmod(F.col("id"), F.lit(3)) == 0, F.concat(F.lit("("), number(9, 3), F.lit(") "), number(10, 3), sep, number(11, 4)))
+        "phone": F.when(form == 1, F.concat(number(9, 3), sep, number(10, 8)))
+                  .when(form == 2, F.left(number(9, 12), F.pmod(F.xxhash64("id", F.lit(15)), F.lit(6)).cast("int") + 7))
+                  .when(F.pmod(F.col("id"), F.lit(3)) == 0, F.concat(F.lit("("), number(9, 3), F.lit(") "), number(10, 3), sep, number(11, 4)))
                   .otherwise(F.concat(number(9, 3), sep, number(10, 3), sep, number(11, 4))),
     }
     frames = []
@@ -130,6 +143,8 @@ def training_candidates(spark: SparkSession, rows: int) -> DataFrame:
         # Addresses written out are private in any context; numbers only after a cue.
         private = cue[kind] if kind in ("card", "phone") else F.when(F.pmod(F.col("id"), F.lit(2)) == 0, cue[kind]).otherwise(plain)
         other = F.when(F.pmod(F.col("id"), F.lit(2)) == 0, decoy).otherwise(plain) if kind in ("card", "phone") else decoy
+        if kind == "ip":  # names and slices in program text look like short addresses
+            other = F.when(short, plain).otherwise(decoy)
         before = F.when(F.col("private"), private).otherwise(other)
         after = F.when(F.col("private"), F.lit(" or so")).otherwise(pick(12, " pages", " kg", " or so", " and", "%"))
         frames.append(base.select(F.lit(kind).alias("kind"), F.col("private").cast("double").alias("label"),
@@ -190,8 +205,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", judge: Judge | N
     A span is a struct of ``rank`` (position of the kind in ``KINDS``), ``start`` and ``end`` (code points,
     end exclusive); both arrays are in that order.  Base spans match exact patterns: e-mail and IPv4 addresses,
     card numbers with a valid check digit and international phone numbers.  ``spans`` has these and further
-    ones: generators propose spelled-out addresses, IPv6 addresses, grouped card numbers and national phone
-    numbers; boosted trees score their format and context; those over their kind's threshold stay, the best
+    ones: generators propose spelled-out addresses, full and shortened IPv6 addresses, grouped card numbers and
+    national phone numbers with or without separators; boosted trees score their format and context; those over their kind's threshold stay, the best
     where they overlap, unless a base span covers the place already.  Null and empty texts have no spans.
     """
     judge = judge or fit_judge(docs.sparkSession)

@@ -51,6 +51,17 @@ def test_judged_spans_follow_context(spark, judge):
     assert got == ["please call [PHONE] or write to [EMAIL]", texts[1], "my visa [CARD] thanks", texts[3]]
 
 
+def test_short_addresses_and_unbroken_numbers_are_found(spark, judge):
+    # Invented addresses and numbers.
+    texts = {"login from 2001:db8::1 today": "login from [IP] today", "it was fe80::12ab:9, again": "it was [IP], again",
+             "call 030 12345678": "call [PHONE]", "phone 5551234": "phone [PHONE]", "phone 5551234567.": "phone [PHONE].", "call 1 (800) 555-1234": "call [PHONE]",
+             "call 555 123 4567 (2 lines)": "call [PHONE] (2 lines)"}
+    same = ["order 5551234567", "the 12345678 rows", "std::dec and add::bad", "every x[1::2] of it", "at 10:30:45 sharp"]
+    docs = spark.createDataFrame([(t,) for t in [*texts, *same]], "text string")
+    got = {r[0]: r[1] for r in pii.find_personal_data(docs, judge=judge).select("text", pii.redact(F.col("text"), F.col("spans"))).collect()}
+    assert got == texts | {t: t for t in same}
+
+
 def test_trees_as_expression_equal_the_model(spark, judge):
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
