@@ -56,9 +56,9 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """``source`` and ``target`` of the canonical links and refresh redirects in the pages' HTML."""
     tags = F.regexp_extract_all(F.col(html_col), F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
     tag = pages.select(F.col(url_col).alias("source"), F.explode(tags).alias("tag"))
-    canonical = F.when(F.col("tag").rlike(r"(?i)^<link\b.*\brel\s*=\s*[\"']?canonical\b"),
+    canonical = F.when(F.col("tag").rlike(r"(?is)^<link\b.*\brel\s*=\s*[\"']?canonical\b"),
                        F.regexp_extract("tag", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    refresh = F.when(F.col("tag").rlike(r"(?i)^<meta\b.*\bhttp-equiv\s*=\s*[\"']?refresh\b"),
+    refresh = F.when(F.col("tag").rlike(r"(?is)^<meta\b.*\bhttp-equiv\s*=\s*[\"']?refresh\b"),
                      F.regexp_extract("tag", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
     target = F.replace(F.coalesce(canonical, refresh), F.lit("&amp;"), F.lit("&"))
     scheme, origin = (F.regexp_extract("source", p, 0) for p in (r"^[^:/]*:", r"^[^:/]*://[^/?#]*"))

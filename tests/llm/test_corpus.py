@@ -122,6 +122,8 @@ def test_url_rules_and_aliases(spark):
         (9, "http://d.net/1", link.format("http://x.org/"), None, "allow"),
         (10, "http://notorg/", None, None, "allow"),
         (11, "http://com/de/", None, "com/de/", "block"),
+        (12, "http://e.net/1", '<link\n  href="http://b.com/de/3"\n  rel="canonical"\n>', None, "block"),
+        (13, "http://f.net/1", '<meta\r\n content="0; url=http://b.com/de/4"\r\n http-equiv="refresh">', None, "block"),
     ]
     rows = spark.createDataFrame([p[:3] for p in pages], "page_id long, url string, html string").withColumn("node", F.lit(0))
     got = sorted((r.page_id, r.rule or "", r.verdict) for r in url_filter.filter_urls(rows).collect())
