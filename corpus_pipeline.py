@@ -21,11 +21,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("first")).drop("first").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id IS NULL"))
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Different texts under one id are documents of their own.  Documents without an id stand behind all others.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    docs = docs.withColumn("__key", key)
+    groups = simhash.near_duplicates(docs, "__key", words=3, max_bits=3)
+    first = groups.where("__key = component_id").select(F.col("__key").alias("__first")).distinct()
+    return docs.join(first, F.col("__key") == F.col("__first")).dropDuplicates(["__key"]).drop("__key", "__first")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from effectual.llm import fixity, mixing, packing, quotes, url_filter
 from effectual.llm.common import n_words
 
@@ -160,3 +161,13 @@ def test_conversations_from_quotes(spark):
                    5: (5, None, 0, "Hello"), 6: (6, None, 0, None), 7: (7, None, 0, ""), 8: (8, None, 0, "Shall we meet?"), 9: (1, 3, 3, "Late reply"),
                    None: (None, None, None, "Shall we meet?")}
     assert quotes.conversations(rows.limit(0)).count() == 0
+
+
+def test_near_duplicates_go_whatever_their_ids(spark):
+    # Invented texts.
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("apple", "brick", "cloud"))
+    rows = [(5, one), (5, two), (5, two), (7, one.upper()), (None, three), (None, three), (None, two), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(5, one), (5, two), (None, three), (3, None)], key=str)
