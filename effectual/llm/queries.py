@@ -5,10 +5,10 @@ Each takes the session and a folder of Parquet tables, and returns a compact res
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectual.llm import html_text, mixing, nearest, packing, pii, quality, simhash, url_filter
+from effectual.llm import html_text, license_scan, mixing, nearest, packing, pii, quality, resampling, simhash, url_filter, vector_codes
 from effectual.llm.common import n_words, read_table
 
 
@@ -63,3 +63,31 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "embeddings")
     found = nearest.nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0))
     return found.select(F.col("query_id").cast("long"), "rank", F.col("vec_id").cast("long"), "score")
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document mentions: places of fixed phrases, and labels from all signatures."""
+    found = license_scan.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+    found = found.withColumn("phrases", F.filter("found", lambda x: x["phrase"]))
+
+    def labels(detections: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda x: x["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.get("phrases", F.lit(0))["start"].cast("long").alias("first_word"),
+                        F.get("phrases", F.size("phrases") - 1)["start"].cast("long").alias("last_word"), labels("phrases").alias("base_labels"), labels("found").alias("labels"),
+                        F.coalesce(F.array_max(F.transform("found", lambda x: x["certainty"])), F.lit(0.0)).alias("score"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 entry numbers for every vector, with its error and that of all vectors of its label."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(rows)
+    coded = vector_codes.encode(rows, books).select("vec_id", "label", "compressed.*")
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))  # one row per label
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256"))
