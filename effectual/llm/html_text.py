@@ -19,48 +19,131 @@ BATCH_BLOCKS = 20_000
 
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+[^>]*+)>|<[!?][^>]*>|([^<]++|<)", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Elements whose content is no text of the page.
-_UNSEEN = {"script", "style", "title", "template", "noscript", "textarea", "select", "svg", "math", "iframe", "object"}
+#: Elements whose content is read up to their end tag, whatever it holds, and is no text of the page.
+_RAW = {"script", "style", "title", "noscript", "textarea", "iframe"}
+#: Elements that hide what they hold if they are closed.
+_HIDDEN = {"template", "select", "svg", "math", "object"}
+_HIDDEN_TAG = re.compile(r"<(/?)(template|select|svg|math|object)\b[^<>]*?(/?)>", re.I)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span "
               "strike strong sub sup time tt u var wbr input".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that a start tag ends if they have no end tag, and the elements that it does not look beyond.
+_ENDS = {"li": (("li",), ("ul", "ol", "menu")), "tr": (("tr",), ("table", "tbody", "thead", "tfoot")), "option": (("option",), ("select",)),
+         **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))), **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))),
+         **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot"), ("table",)))}
 
 
-def blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
-    """Leaf blocks in page order: text, tag path and the share of the text inside links.
+class _Slots(dict):
+    """Hashed position of a token, with its sign in the lowest bit; keeps the tokens seen last."""
+
+    def __init__(self, dims: int) -> None:
+        super().__init__()
+        self.dims = dims
+
+    def __missing__(self, token: str) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        slot = self[token] = crc32(token.encode()) % (2 * self.dims)
+        return slot
+
+    def count(self, tokens: Sequence[str]) -> np.ndarray:
+        n = np.bincount(np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens)), minlength=2 * self.dims)
+        return n[::2] - n[1::2]
+
+    def add(self, counts: np.ndarray, tokens: Sequence[str]) -> np.ndarray:
+        counts = counts.copy()
+        for slot in map(self.__getitem__, tokens):
+            counts[slot >> 1] += 1 - 2 * (slot & 1)
+        return counts
+
+
+_PATH_SLOTS, _WORD_SLOTS = _Slots(PATH_DIMS), _Slots(WORD_DIMS)
+
+
+class _Element:
+    """An open element: its names, the name and place of the nearest block-level element, and whether its text shows."""
+
+    __slots__ = ("tag", "names", "block", "block_at", "hidden", "path")
+
+    def __init__(self, tag: str, names: tuple[str, ...], above: _Element | None, at: int, hidden: bool) -> None:
+        self.tag, self.names, self.path = tag, names, None
+        self.hidden = hidden or above is not None and above.hidden
+        self.block, self.block_at = (above.block, above.block_at) if tag in _INLINE and above else ("^", -1) if tag in _INLINE else (f"^{names[-1]}", at)
+
+
+class _Stack(list):
+    """Open elements, with the places of each tag, so that none is searched for."""
+
+    def __init__(self) -> None:
+        self.places: dict[str, list[int]] = {}
+
+    def nearest(self, tags: Sequence[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def open(self, tag: str, names: tuple[str, ...], hidden: bool) -> None:
+        self.places.setdefault(tag, []).append(len(self))
+        self.append(_Element(tag, names, self[-1] if self else None, len(self), hidden))
+
+    def close(self, at: int) -> None:
+        for e in self[at:]:
+            self.places[e.tag].pop()
+        del self[at:]
+
+    def path(self) -> np.ndarray:
+        """Hashed names of all open elements, and of the nearest block-level one once more; each element adds its own to its parent's."""
+        i = len(self)
+        while i and self[i - 1].path is None:
+            i -= 1
+        path = self[i - 1].path if i else np.zeros(PATH_DIMS, np.float32)
+        for e in self[i:]:
+            path = e.path = _PATH_SLOTS.add(path, e.names)
+        return _PATH_SLOTS.add(path, (self[-1].block if self else "^",))
+
+
+def _unclosed(page: str) -> set[int]:
+    """Places of hiding elements without an end tag of their own."""
+    open_, alone = {}, set()
+    for m in _HIDDEN_TAG.finditer(page):
+        tag = m[2].lower()
+        if m[3]:
+            alone.add(m.start())
+        elif not m[1]:
+            open_.setdefault(tag, []).append(m.start())
+        elif open_.get(tag):
+            open_[tag].pop()
+    return alone.union(*open_.values())
+
+
+def blocks(page: str) -> list[tuple[str, np.ndarray, float]]:
+    """Leaf blocks in page order: text, hashed tag path and the share of the text inside links.
 
     A block is the text between the boundaries of block-level elements, with character references decoded and
     white space collapsed.  The path has the tags of the open elements with their classes, ids and roles, and the nearest block-level element's last name once more.
-    Unclosed and misnested tags are tolerated; an unclosed ``p`` or ``li`` ends at the next one.
+    Unclosed and misnested tags are tolerated: a list item, table cell, row or paragraph ends at the next one, an embedded object, drawing or
+    template without an end tag hides nothing, and a tag that never ends is text.  The work grows with the length of the page.
     """
-    out: list[tuple[str, tuple[str, ...], float]] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
-    text: list[str] = []
-    linked, skip_to, at = 0, None, 0
+    out: list[tuple[str, np.ndarray, float]] = []
+    stack, text = _Stack(), []
+    linked, at, last = 0, 0, page.rfind(">")
+    alone, endless = _unclosed(page), set()
 
     def close() -> None:
         nonlocal linked
         line = " ".join("".join(text).split())
         if line:
-            nearest = next((f"^{t}" for tag, path in reversed(stack) if tag not in _INLINE for t in path[-1:]), "^")
-            out.append((line, (*(t for _, path in stack for t in path), nearest), min(1.0, linked / len(line))))
+            out.append((line, stack.path(), min(1.0, linked / len(line))))
         text.clear()
         linked = 0
 
     while at < len(page):
-        if skip_to:
-            end = re.compile(rf"</{re.escape(skip_to)}\b[^>]*>", re.I).search(page, at)
-            at, skip_to = end.end() if end else len(page), None
-            continue
-        m = _PART.match(page, at)
-        if m is None:  # a tag that never ends
-            break
-        at = m.end()
-        if m[4]:
-            piece = html.unescape(m[4])
-            text.append(piece)
-            if any(tag == "a" for tag, _ in stack[-6:]):
-                linked += len(piece.strip())
+        m = _PART.match(page, at) if at <= last else None
+        start, at = at, m.end() if m else len(page)
+        if m is None or m[4]:
+            if not (stack and stack[-1].hidden):
+                piece = html.unescape(page[start:at])
+                text.append(piece)
+                if any(e.tag == "a" for e in stack[-6:]):
+                    linked += len(piece.strip())
         elif m[2]:
             tag = m[2].lower()
             if tag == "br":
@@ -69,59 +152,41 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             if tag not in _INLINE:
                 close()
             if m[1]:
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == tag:
-                        del stack[i:]
-                        break
+                if stack.places.get(tag):
+                    stack.close(stack.places[tag][-1])
                 continue
-            if tag in _UNSEEN:
-                skip_to = None if m[3].endswith("/") else tag
+            if tag in _RAW and not m[3].endswith("/") and tag not in endless:
+                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in ("script", "style"):
+                    at = len(page)
+                else:
+                    endless.add(tag)
                 continue
-            if tag in _VOID:
+            if tag in _VOID or tag in _RAW or start in alone:
                 continue
-            if tag in ("p", "li"):
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == tag:
-                        del stack[i:]
-                        break
-                    if stack[i][0] not in _INLINE:
-                        break
-            path = (tag,)
+            if tag in _ENDS:
+                ended, within = _ENDS[tag]
+                if stack.nearest(ended) > stack.nearest(within):
+                    stack.close(stack.nearest(ended))
+            elif tag == "p" and stack and stack[stack[-1].block_at].tag == "p":
+                stack.close(stack[-1].block_at)
+            names = (tag,)
             if m[3]:
-                for name, *values in _ATTRIBUTE.findall(m[3]):
-                    path += tuple(f".{w}" for w in re.split(r"[^a-z]+", "".join(values).lower()) if w)
-            stack.append((tag, path))
+                for _, *values in _ATTRIBUTE.findall(m[3]):
+                    names += tuple(f".{w}" for w in re.split(r"[^a-z]+", "".join(values).lower()) if w)
+            stack.open(tag, names, tag in _HIDDEN)
     close()
     return out
 
 
-class _Slots(dict):
-    """Hashed position of a token, with its sign in the lowest bit; keeps the tokens seen last."""
-
-    def __init__(self, dims: int) -> None:
-        super().__init__()
-        self.dims = dims
-
-    def __missing__(self, token: str) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        slot = self[token] = crc32(token.encode()) % (2 * self.dims)
-        return slot
-
-    def count(self, tokens: Sequence[str]) -> np.ndarray:
-        n = np.bincount(np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens)), minlength=2 * self.dims)
-        return n[::2] - n[1::2]
-
-
-_PATH_SLOTS, _WORD_SLOTS = _Slots(PATH_DIMS), _Slots(WORD_DIMS)
-
-
-def vectors(page: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
+def vectors(page: list[tuple[str, np.ndarray, float]]) -> np.ndarray:
     """One row per block: hashed tag path, hashed words, share of links, length."""
     x = np.zeros((len(page), PATH_DIMS + WORD_DIMS + 2), np.float32)
     for row, (text, path, links) in zip(x, page, strict=True):
         words = text.lower().split()
-        row[:PATH_DIMS] = _PATH_SLOTS.count(path)
+        row[:PATH_DIMS] = path
         counts = _WORD_SLOTS.count(words)
         row[PATH_DIMS:-2] = counts / max(1.0, float(counts @ counts) ** 0.5)
         row[-2:] = links, np.log1p(len(text)) / 8
@@ -243,7 +308,7 @@ def main_texts(pages: list[str | None], model: BlockLabeller) -> list[str]:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", model: BlockLabeller | None = None) -> DataFrame:
-    """Every row of ``pages`` with the main text of its HTML instead of ``html_col``, in a column ``text``.
+    """Every row of ``pages`` with the main text of its HTML instead of ``html_col``, in a last column ``text``.
 
     The article without menus, headers, footers, sidebars, notices, adverts, forms and comments, one line per
     block in page order.  A bidirectional LSTM reads the blocks of the page as a sequence and decides about

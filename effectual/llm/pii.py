@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from effectual.llm.common import given, running
+
 KINDS = ("email", "ip", "card", "phone")
 
 # Patterns are anchored at the start of a run and use possessive quantifiers: each text is read
@@ -68,20 +70,16 @@ class Judge(NamedTuple):
 
 def _matches(text: Column, guard: str, pattern: str) -> Column:
     """Array of (start, end, value, before, after) of a pattern's matches; a text failing ``guard`` has none."""
-    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    both = F.arrays_zip(values.alias("value"), gaps.alias("gap"), F.slice(gaps, 2, F.size(gaps)).alias("next"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(
-        "CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, value: STRING, before: STRING, after: STRING>>)").alias("out"))
-
-    def add(acc: Column, x: Column) -> Column:
-        a = acc["at"] + F.length(x["gap"])
-        z = a + F.length(x["value"])
-        row = F.struct(a.alias("start"), z.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(32)).alias("before"),
-                       F.left(x["next"], F.lit(8)).alias("after"))
-        return F.struct(z.alias("at"), F.concat(acc["out"], F.array(row)).alias("out"))
+    def placed(values: Column, gaps: Column) -> Column:
+        sizes = F.transform(values, lambda x, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), F.length(x).alias("value")))
+        ends = running(sizes, F.lit(0), lambda at, x: at + x["gap"] + x["value"])
+        return given(ends, lambda ends: F.transform(values, lambda x, i: F.struct(
+            (F.get(ends, i) - F.length(x)).alias("start"), F.get(ends, i).alias("end"), x.alias("value"),
+            F.right(F.get(gaps, i), F.lit(32)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(8)).alias("after"))))
 
-    found = F.aggregate(F.filter(both, lambda x: x["value"].isNotNull()), start, add, lambda acc: acc["out"])
-    return F.when(text.rlike(guard), found).otherwise(start["out"])
+    found = given(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: given(F.split(text, pattern, -1), lambda gaps: placed(values, gaps)))
+    nothing = F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, value: STRING, before: STRING, after: STRING>>)")
+    return F.when(text.rlike(guard), found).otherwise(nothing)
 
 
 def _valid(kind: str, x: Column) -> Column:
@@ -199,8 +197,34 @@ def _judged_spans(text: Column, rank: int, kind: str, judge: Judge) -> Column:
     return F.filter(scored, lambda x: x["score"] >= judge.thresholds[kind])
 
 
+def _apart(more: Column, base: Column) -> Column:
+    """Those of ``more`` that meet no span of ``base``, in text order."""
+    def mixed(kind: int, spans: Column) -> Column:
+        return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.lit(kind).alias("judged"), x.alias("span")))
+
+    def look(rows: Column) -> Column:
+        # The furthest end of the base spans before each span, and the nearest start of those behind it.
+        ends = running(rows, F.lit(0), lambda end, x: F.when(x["judged"] == 0, F.greatest(end, x["span"]["end"])).otherwise(end))
+        starts = F.reverse(running(F.reverse(rows), F.lit(2**31 - 1), lambda start, x: F.when(x["judged"] == 0, x["start"]).otherwise(start)))
+        return given(ends, lambda ends: given(starts, lambda starts: F.filter(rows, lambda x, i: (x["judged"] == 1) & (F.get(ends, i) <= x["start"])
+                                                                               & (F.get(starts, i) >= x["span"]["end"]))))
+
+    scored = F.transform(base, lambda x: F.struct(x["rank"].alias("rank"), x["start"].alias("start"), x["end"].alias("end"), F.lit(0.0).alias("score")))
+    return F.transform(given(F.array_sort(F.concat(mixed(0, scored), mixed(1, more))), look), lambda x: x["span"])
+
+
+def _best(spans: Column) -> Column:
+    """The best-scored of spans that meet, which are in text order."""
+    def better(kept: Column, x: Column) -> Column:
+        wins = F.struct(x["score"], -x["rank"], -x["start"]) > F.struct(kept["score"], -kept["rank"], -kept["start"])
+        return F.when((x["start"] >= kept["end"]) | wins, x).otherwise(kept)
+
+    none = F.expr("struct(0 AS rank, -1 AS start, -1 AS end, CAST(0 AS DOUBLE) AS score)")
+    return given(running(spans, none, better), lambda kept: F.filter(kept, lambda x, i: F.coalesce(F.get(kept, i + 1)["start"] >= x["end"], F.lit(True))))
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text", judge: Judge | None = None) -> DataFrame:
-    """Every row of ``docs`` with its ``base_spans`` and ``spans`` of personal data.
+    """Every row of ``docs`` with its ``base_spans`` and ``spans`` of personal data; input columns of these names are replaced.
 
     A span is a struct of ``rank`` (position of the kind in ``KINDS``), ``start`` and ``end`` (code points,
     end exclusive); both arrays are in that order.  Base spans match exact patterns: e-mail and IPv4 addresses,
@@ -208,27 +232,17 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", judge: Judge | N
     ones: generators propose spelled-out addresses, full and shortened IPv6 addresses, grouped card numbers and
     national phone numbers with or without separators; boosted trees score their format and context; those over their kind's threshold stay, the best
     where they overlap, unless a base span covers the place already.  Null and empty texts have no spans.
+    The work on a text grows with its length and its matches, however many there are.
     """
     judge = judge or fit_judge(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    empty = F.expr("CAST(array() AS ARRAY<STRUCT<rank: INT, start: INT, end: INT>>)")
-
     base = F.concat(*[_base_spans(text, rank, kind) for rank, kind in enumerate(KINDS)])
     more = [_judged_spans(text, rank, kind, judge) for rank, kind in enumerate(KINDS) if kind in judge.thresholds]
-
-    def meets(x: Column, y: Column) -> Column:
-        return (x["start"] < y["end"]) & (y["start"] < x["end"])
-
-    found = docs.withColumns({"base_spans": base, "__more": F.concat(*more) if more else F.lit(None)})
     if not more:
-        return found.withColumn("spans", F.col("base_spans")).drop("__more")
-    apart = F.filter("__more", lambda x: ~F.exists("base_spans", lambda y: meets(x, y)))
-    found = found.withColumn("__more", F.when(F.size("__more") > 0, apart))
-    best = F.filter("__more", lambda x: ~F.exists("__more", lambda y: meets(x, y) & (
-        F.struct(y["score"], -y["rank"], -y["start"]) > F.struct(x["score"], -x["rank"], -x["start"]))))
-    extra = F.transform(best, lambda x: F.struct(x["rank"].alias("rank"), x["start"].alias("start"), x["end"].alias("end")))
-    return (found.withColumn("spans", F.when(F.size("__more") > 0, F.array_sort(F.concat("base_spans", F.coalesce(extra, empty))))
-                             .otherwise(F.col("base_spans"))).drop("__more"))
+        return docs.withColumn("base_spans", base).withColumn("spans", F.col("base_spans"))
+    found = docs.withColumns({"base_spans": base, "__more": F.concat(*more)})
+    extra = F.transform(_best(_apart(F.col("__more"), F.col("base_spans"))), lambda x: F.struct(x["rank"].alias("rank"), x["start"].alias("start"), x["end"].alias("end")))
+    return (found.withColumn("spans", F.when(F.size("__more") > 0, F.array_sort(F.concat("base_spans", extra))).otherwise(F.col("base_spans"))).drop("__more"))
 
 
 def span_list(spans: Column) -> Column:
@@ -242,10 +256,22 @@ def redact(text: Column, spans: Column) -> Column:
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["rank"].alias("rank"))))
 
-    def step(acc: Column, x: Column) -> Column:
-        piece = F.when(x["start"] >= acc["at"], F.concat(F.substring(text, acc["at"] + 1, x["start"] - acc["at"]), F.get(names, x["rank"])))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.concat(acc["out"], F.array(F.coalesce(piece, F.lit("")))).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS ARRAY<STRING>)").alias("out"))
-    done = F.aggregate(ordered, start, step, lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    def join(kept: Column, x: Column) -> Column:
+        both = F.struct(kept["start"].alias("start"), F.greatest(kept["end"], x["end"]).alias("end"), kept["rank"].alias("rank"))
+        return F.when(x["start"] >= kept["end"], x).otherwise(both)
+
+    def part(merged: Column, i: Column) -> Column:
+        """The text up to the end of a block of spans, from the end of the block before; cut out once, as finding a place takes a walk from the start."""
+        block, start = F.slice(merged, i + 1, 256), F.coalesce(F.get(merged, i - 1)["end"], F.lit(0))
+        return given(F.struct(block.alias("spans"), start.alias("start")), lambda b: given(
+            F.substring(text, b["start"] + 1, F.element_at(b["spans"], -1)["end"] - b["start"]), lambda piece: F.array_join(F.transform(b["spans"], lambda x, j: given(
+                F.coalesce(F.get(b["spans"], j - 1)["end"], b["start"]),
+                lambda at: F.concat(F.substring(piece, at - b["start"] + 1, x["start"] - at), F.get(names, x["rank"])))), "")))
+
+    def replaced(merged: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.size(merged) - 1, F.lit(256)), lambda i: part(merged, i))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(merged, -1)["end"] + 1, F.length(text)))
+
+    states = running(ordered, F.expr("struct(-1 AS start, -1 AS end, 0 AS rank)"), join)
+    merged = given(states, lambda s: F.filter(s, lambda x, i: F.coalesce(F.get(s, i + 1)["start"] != x["start"], F.lit(True))))
+    return F.when(F.size(spans) > 0, given(merged, replaced)).otherwise(text)

@@ -86,6 +86,8 @@ def judge(text: str | None, packer: zstandard.ZstdCompressor, bands: Sequence[Ba
     ratio = len(raw) / len(packer.compress(raw)) if raw else None
     band = max((b for b in bands if b.min_bytes <= len(raw)), default=None)
     chunks = [raw[i : i + chunk_band.min_bytes] for i in range(0, len(raw) - chunk_band.min_bytes + 1, chunk_band.min_bytes)]
+    if len(raw) > chunk_band.min_bytes and len(raw) % chunk_band.min_bytes:
+        chunks.append(raw[-chunk_band.min_bytes :])  # what is left behind the whole chunks
     bad = sum(_outside(len(c) / len(packer.compress(c)), chunk_band) for c in chunks) / len(chunks) if chunks else 0.0
     kept = not (failed or band is not None and _outside(ratio, band) or bad > max_bad_chunks)
     return n, chars, symbols, len(lines) - len(set(lines)), repeat, failed, ratio, bad, kept
@@ -100,7 +102,7 @@ def quality_rules(docs: DataFrame, text_col: str = "text", level: int = 3, bands
     line), ``n_repeat_words`` (words in a run of eight that occurs again),
     ``base_failed`` (under 20 words, or over 30 % of the words repeated),
     ``ratio`` (zstandard, whole text; null if empty), ``bad_chunks`` (share of
-    the whole 4 KB chunks outside their band) and ``kept``.
+    the 4 KB chunks outside their band, the last one up to the end) and ``kept``.
 
     A text is kept if it passes the counts, its ratio lies in the band for its
     length, and few of its chunks are outside theirs.  The chunks find long

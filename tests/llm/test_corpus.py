@@ -155,7 +155,7 @@ def test_conversations_from_quotes(spark):
         1: "Shall we meet?", 2: "> shall  WE meet?\nYes, at noon.\nBring the plans.", 3: "On Monday A wrote:\n> > Shall we meet?\n> Yes, at noon.\n> Bring the plans.\nGood.",
         4: "> Bring the plans.\nWhich ones?", 5: "> nobody said this\nHello", 6: None, 7: "", 8: "Shall we meet?", 9: ">> Shall we meet?\n> Good.\nLate reply",
     }
-    rows = spark.createDataFrame([(i, i, t) for i, t in texts.items()] + [(None, 1, "Shall we meet?")], "message_id long, sent long, text string").withColumn("depth0", F.lit(1))
+    rows = spark.createDataFrame([(i, i, t) for i, t in texts.items()] + [(None, 1, "Shall we meet?")], "message_id long, sent long, text string").withColumn("depth", F.lit(1))
     got = {r.message_id: (r.conversation_id, r.parent_id, r.depth, r.text) for r in quotes.conversations(rows).collect()}
     assert got == {1: (1, None, 0, "Shall we meet?"), 2: (1, 1, 1, "Yes, at noon.\nBring the plans."), 3: (1, 2, 2, "Good."), 4: (1, 2, 2, "Which ones?"),
                    5: (5, None, 0, "Hello"), 6: (6, None, 0, None), 7: (7, None, 0, ""), 8: (8, None, 0, "Shall we meet?"), 9: (1, 3, 3, "Late reply"),
@@ -171,3 +171,34 @@ def test_near_duplicates_go_whatever_their_ids(spark):
     got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(5, one), (5, two), (None, three), (3, None)], key=str)
+
+
+def plain_links(rows):
+    """Parents by a search through all earlier messages; ``rows`` hold id, own text, quoted text and the text quoted in that."""
+    parents = {}
+    for i, _, quoted, before in rows:
+        earlier = [r for r in rows if r[0] < i and r[1] == quoted] if quoted else []
+        in_context = [r for r in earlier if r[2] == before]
+        parents[i] = max(in_context or earlier, default=(None,))[0]
+    return parents
+
+
+def test_random_threads_link_to_the_latest_original(spark):
+    # Invented phrases, few enough that most messages share theirs with many others.
+    rng = random.Random(5)
+    rows = []
+    for i in range(1500):
+        parent = rows[rng.randrange(max(0, i - 40), i)] if i and rng.random() < 0.7 else (None, None, None, None)
+        rows.append((i, rng.choice(["hello", "yes", "no", f"word {i}"]), parent[1], parent[2]))
+    texts = [(i, i, "\n".join([f"> > {b}"] * bool(b) + [f"> {q}"] * bool(q) + [own])) for i, own, q, b in rows]
+    frame = spark.createDataFrame(texts, "message_id long, sent long, text string").repartition(5)
+    got = {r.message_id: r.parent_id for r in quotes.conversations(frame).collect()}
+    assert got == plain_links(rows)
+
+
+def test_conversations_that_open_alike_stay_apart(spark):
+    # Invented messages, and one with a very long run of quotation marks.
+    texts = [t for c in range(5) for t in ("Hello", f"> Hello\nanswer {c}", f"> > Hello\n> answer {c}\nthanks {c}")] + [">" * 200_000 + " deep"]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "message_id long, sent long, text string")
+    got = {r.message_id: r.conversation_id for r in quotes.conversations(rows).collect()}
+    assert got == {i: i - i % 3 for i in range(15)} | {15: 15}

@@ -134,3 +134,42 @@ def test_odd_pages(spark):
     got = [(r.page_id, r.text) for r in html_text.extract_text(rows).collect()]
     assert got == [(1, ""), (2, ""), (3, "Fish & chips with salt for all of us\nand more of it here"), (4, ""), (4, ""), (5, "")]
     assert html_text.extract_text(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["object", "svg", "select", "template", "textarea"])
+def test_text_after_unclosed_elements_is_kept(tag):
+    page = f"<article><p>The first part of the text.</p><{tag} class=x><p>The second part of it all.</p><p>And the third one, too.</p></article>"
+    assert [t for t, _, _ in html_text.blocks(page)] == ["The first part of the text.", "The second part of it all.", "And the third one, too."]
+    closed = page.replace("<p>And", f"</{tag}><p>And")
+    assert [t for t, _, _ in html_text.blocks(closed)] == ["The first part of the text.", "And the third one, too."]
+
+
+def test_pages_without_end_tags_take_little_work():
+    import time
+
+    start = time.monotonic()
+    cells = html_text.blocks("<table>" + "<tr><td>some text" * 20_000)
+    assert len(cells) == 20_000 and (cells[1][1] == cells[-1][1]).all()
+    assert len(html_text.blocks("<a " * 300_000)) == 1
+    assert len(html_text.blocks("<div>x" * 20_000)) == 20_000
+    assert time.monotonic() - start < 60
+
+
+def test_texts_with_very_many_matches(spark, judge):
+    # Made-up address list.
+    line = "mail a.b@c.org or call 555 123 4567 today, "
+    docs = spark.createDataFrame([(line * 20_000, "mine")], "text string, spans string")
+    found = pii.find_personal_data(docs, judge=judge)
+    assert found.columns == ["text", "spans", "base_spans"]
+    got = found.select(F.size("base_spans").alias("base"), F.size("spans").alias("every"), pii.redact(F.col("text"), F.col("spans")).alias("text")).first()
+    assert (got.base, got.every) == (20_000, 40_000)
+    assert got.text == "mail [EMAIL] or call [PHONE] today, " * 20_000
+    assert pii.find_personal_data(docs.limit(0), judge=judge).count() == 0
+
+
+def test_the_end_of_a_text_is_judged():
+    import zstandard
+
+    prose = " ".join(hashlib.md5(str(i).encode()).hexdigest()[: 2 + i % 7] for i in range(3000))[:8192]
+    packer = zstandard.ZstdCompressor(level=3)
+    assert quality.judge(prose + " " + "=" * 3999, packer)[7] > 0 == quality.judge(prose, packer)[7]
