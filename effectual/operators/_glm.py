@@ -21,6 +21,10 @@ from effectual.operators._moments import collect_sums, tri_width, unpack_sym
 from effectual.operators.design import Design, active_columns
 
 
+#: Newton steps after which a model that still moves is checked for separation.
+CHECK_TURNS = (12, 24)
+
+
 class SeparationError(RuntimeError):
     """The likelihood has no finite maximum: some covariate pattern predicts the arm."""
 
@@ -98,20 +102,31 @@ def _sigmoid(z):
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-def _sums_outside_folds(df: DataFrame, group_col: str, fold_col: str, inputs: list[str], model_sums: Callable, widths: dict) -> dict:
-    """{(group, fold): sums over the group's rows outside the fold}, for the models in ``widths``."""
+def scaled_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Solution of a positive semi-definite system whose columns may be in very different units."""
+    s = np.sqrt(np.diag(a))
+    s = np.where(s > 0, s, 1.0)
+    a, b = a / np.outer(s, s), b / s
+    try:
+        return np.linalg.solve(a, b) / s
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(a, b, rcond=None)[0] / s
+
+
+def _sums_outside_folds(df: DataFrame, group_col: str, fold_col: str, inputs: list[str], model_sums: Callable, sizes: dict) -> dict:
+    """{(group, fold): sums over the group's rows outside the fold}, for the models in ``sizes``, which has the length of their sums."""
     def trained(group, fold):
-        return sorted(m for m in widths if m[0] == group and m[1] != fold)
+        return sorted(m for m in sizes if m[0] == group and m[1] != fold)
 
     def fn(kv, c):
         return np.concatenate([np.zeros(1), *[model_sums(m, c) for m in trained(*kv)]])
 
-    part = df.where(F.col(group_col).isin(sorted({g for g, _ in widths})))
+    part = df.where(F.col(group_col).isin(sorted({g for g, _ in sizes})))
     out = {}
     for key, v in collect_sums(part, [group_col, fold_col], inputs, fn).items():
         at = 1
         for m in trained(*key):
-            end = at + tri_width(widths[m]) + widths[m] + 1
+            end = at + sizes[m]
             out[m] = out.get(m, 0.0) + v[at:end]
             at = end
     return out
@@ -127,22 +142,46 @@ def logistic_fit(
     tol: float = 1e-9,
     fold_col: str | None = None,
 ) -> dict:
-    """Weighted logistic MLE per group by Newton-Raphson with step halving.
+    """Weighted logistic MLE per group by Newton-Raphson with step halving, whatever the units of the covariates.
 
     With ``fold_col``, ``specs`` is keyed by (group, fold), and each model is
     fitted on the group's rows of all other folds.  A row is read once per pass
     and counts in every model that it trains.
 
-    Returns {group: dict(beta, info, loglik, converged)}; ``info`` is the
+    A likelihood without a finite maximum moves on by one in the log odds with
+    every step, and the steps come to point where some combination of covariates
+    splits the outcomes.  So a model that has not settled after some steps is
+    checked: it is separated if its last step moves some rows towards their
+    outcome and none away from it.
+
+    Returns {group: dict(beta, info, loglik, converged, separated)}; ``info`` is the
     observed information X'WVX at the solution.
     """
     inputs = ["x", y_col] + (["treatment"] if y_col != "treatment" else []) + ([w_col] if w_col else [])
     state = {g: {"beta": np.zeros(s.width()), "loglik": -np.inf, "prev": None,
-                 "converged": False, "halvings": 0} for g, s in specs.items()}
-    for g in state:
-        state[g]["beta"] = np.zeros(specs[g].width())
+                 "converged": False, "separated": False, "halvings": 0} for g, s in specs.items()}
+
+    def sums_of(models: set, model_sums: Callable, length: Callable[[int], int]) -> dict:
+        if fold_col is None:
+            part = df.where(F.col(group_col).isin(list(models)))
+            return {g: v for (g,), v in collect_sums(part, [group_col], inputs, lambda kv, c: model_sums(kv[0], c)).items()}
+        return _sums_outside_folds(df, group_col, fold_col, inputs, model_sums, {g: length(specs[g].width()) for g in models})
+
+    def split_by(steps: dict) -> set:
+        """Models whose step moves rows towards their outcome only."""
+        def moves(g, c):
+            by = (2.0 * c[y_col].astype(float) - 1.0) * (specs[g].build(c) @ steps[g])
+            return np.array([(by > 0.5).sum(), (by < -1e-3).sum()], dtype=float)
+
+        return {g for g, (towards, away) in sums_of(set(steps), moves, lambda _: 2).items() if towards and not away}
+
     pending = set(state)
-    for _ in range(max_iter):
+    for turn in range(max_iter):
+        if turn in CHECK_TURNS and pending:
+            steps = {g: state[g]["step"] for g in pending if np.all(np.isfinite(state[g]["step"]))}
+            for g in split_by(steps) if steps else ():
+                state[g]["separated"] = True
+                pending.discard(g)
         if not pending:
             break
         betas = {g: state[g]["beta"] for g in pending}
@@ -161,11 +200,7 @@ def logistic_fit(
             q = z.shape[1]
             return np.concatenate([info[np.triu_indices(q)], score, [ll]])
 
-        if fold_col is None:
-            part = df.where(F.col(group_col).isin(list(pending)))
-            sums = {g: v for (g,), v in collect_sums(part, [group_col], inputs, lambda kv, c: model_sums(kv[0], c)).items()}
-        else:
-            sums = _sums_outside_folds(df, group_col, fold_col, inputs, model_sums, {g: specs[g].width() for g in pending})
+        sums = sums_of(pending, model_sums, lambda q: tri_width(q) + q + 1)
         for g in list(pending):
             st = state[g]
             q = specs[g].width()
@@ -183,20 +218,19 @@ def logistic_fit(
                 continue
             st["halvings"] = 0
             st["loglik"], st["info"], st["score"] = ll, info, score
-            try:
-                step = np.linalg.solve(info, score)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(info, score, rcond=None)[0]
+            if "unit" not in st:  # at the start, the information holds the mean squares of the columns
+                st["unit"] = np.sqrt(np.maximum(np.diag(info), 0.0) / max(info[0, 0], 1e-300))
+            step = st["step"] = scaled_solve(info, score)
             st["prev"] = st["beta"].copy()
             st["beta"] = st["beta"] + step
-            if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(st["beta"]))):
+            if np.max(np.abs(step * st["unit"])) < tol * (1.0 + np.max(np.abs(st["beta"] * st["unit"]))):
                 st["converged"] = True
                 st["beta"] = st["prev"] + step
                 pending.discard(g)
     out = {}
     for g, st in state.items():
         out[g] = {"beta": st["beta"], "info": st.get("info"), "loglik": st["loglik"],
-                  "converged": st["converged"]}
+                  "converged": st["converged"], "separated": st["separated"]}
     return out
 
 
@@ -205,11 +239,9 @@ def _log_sig(z):
     return -np.logaddexp(0.0, -z)
 
 
-def looks_separated(fit: dict, max_coef: float = 30.0) -> bool:
-    if not fit["converged"]:
-        return True
-    b = fit["beta"]
-    return bool(np.any(~np.isfinite(b)) or np.max(np.abs(b[1:]), initial=0.0) > max_coef)
+def looks_separated(fit: dict) -> bool:
+    """Whether the likelihood has no finite maximum, or none was found."""
+    return fit["separated"] or not fit["converged"] or not np.all(np.isfinite(fit["beta"]))
 
 
 def wls_fit(df: DataFrame, group_col: str, specs: dict, y_col: str = "y", w_col: str = "w") -> dict:
@@ -230,7 +262,7 @@ def wls_fit(df: DataFrame, group_col: str, specs: dict, y_col: str = "y", w_col:
         q = specs[g].width()
         bread = unpack_sym(v[:tri_width(q)], q)
         xty = v[tri_width(q):]
-        beta = np.linalg.solve(bread, xty)
+        beta = scaled_solve(bread, xty)
         out[g] = {"beta": beta, "bread": bread}
     return out
 

@@ -136,7 +136,6 @@ def active_columns(
                 continue
             mean = sum_x[j] / n
             var = sum_x2[j] / n - mean * mean
-            scale = max(1.0, mean * mean)
-            if var > 1e-12 * scale:
+            if var > 1e-12 * sum_x2[j] / n:
                 keep.append(j)
     return keep

@@ -14,12 +14,14 @@ from __future__ import annotations
 import math
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from effectual.functions.dates import survival_columns
 from effectual.functions.frames import small_frame
+from effectual.operators import bootstrap
 from effectual.operators import multitest as MT
 from effectual.operators import outcome as O
 from effectual.operators import weighting as W
@@ -74,6 +76,30 @@ def departure_cases(prepared: DataFrame, study: Study = DEFAULT_STUDY) -> DataFr
         *study.categorical, *[F.col(c).cast("double").alias(c) for c in study.continuous])
 
 
+def effect_bootstrap(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, replicates: int = 500, seed: int = 42) -> DataFrame:
+    """Adjusted effects with intervals that include the uncertainty of the propensity model.
+
+    Whole teams are drawn with replacement, as many as there are, and every replicate repeats the analysis from the propensity model to
+    the outcome regression.  ``std_error`` is the spread of the replicates' effects, the interval their 2.5th to 97.5th percentile; all are null if fewer
+    than 50 replicates could be fitted.
+    """
+    wu = weighted(spark, tables_dir, study)
+    try:
+        point = {r["outcome"]: r["effect"] for r in O.treatment_effects(wu).collect()}
+        found = bootstrap.effects(wu, replicates, seed)
+    finally:
+        wu.release()
+    rows = []
+    for outcome, effect in sorted(point.items()):
+        drawn = found.get(outcome, np.empty(0))
+        spread = (None, None, None, None)
+        if len(drawn) >= 50:
+            low, high = (float(x) for x in np.quantile(drawn, [0.025, 0.975]))
+            spread = (float(drawn.std(ddof=1)), low, high, not low <= 0 <= high)
+        rows.append((outcome, effect, *spread, len(drawn)))
+    return spark.createDataFrame(rows, "outcome string, effect double, std_error double, ci_lower double, ci_upper double, significant boolean, n_replicates int")
+
+
 def compare_estimands(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Effect on all units and on the treated, for every follow-up score and for leaving within the year.
 
