@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from effectual.functions import stats as S
+from effectual.functions.frames import small_frame
 from effectual.functions.quantiles import exact_percentiles
 from effectual.operators.weighting import MIN_ARM, MIN_EVENTS, MIN_ROWS
 from effectual.plans._sql import PREPARED_CTE, UNITS_CTE
@@ -250,10 +251,13 @@ def profile_columns(spark: SparkSession, tables_dir: str, study: Study = DEFAULT
     )
     out = base.join(F.broadcast(qw), "column_name", "left").join(F.broadcast(top), "column_name", "left")
     rank = F.row_number().over(Window.orderBy(F.col("n_missing").desc(), F.col("column_name")))
-    return out.select(
+    out = out.select(
         "column_name", "n_present", "n_missing", "pct_missing", "mean", "sd", "min", "p25", "median", "p75", "max",
         F.col("n_distinct").cast("long"), "top_value", F.col("top_count").cast("long"), rank.alias("rank"),
     )
+    out = small_frame(out)
+    raw.unpersist()
+    return out
 
 
 def describe_by_arm(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -276,10 +280,12 @@ def describe_by_arm(spark: SparkSession, tables_dir: str, study: Study = DEFAULT
     sd_ok = F.col("sd") > 0
     skew = F.when(sd_ok & (n > 2), F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
     kurt = F.when(sd_ok & (n > 3), ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
-    return stats.join(F.broadcast(med), ["variable", "group"], "left").select(
+    out = small_frame(stats.join(F.broadcast(med), ["variable", "group"], "left").select(
         "variable", "group", F.col("n").cast("long"), "mean", "sd", "min", "max", "median",
         skew.alias("skewness"), kurt.alias("kurtosis"),
-    )
+    ))
+    long.unpersist()
+    return out
 
 
 def _describe_sql() -> str:
@@ -379,10 +385,12 @@ def compare_covariates(spark: SparkSession, tables_dir: str, study: Study = DEFA
     se = F.sqrt(a1 + a0)
     tstat = F.when(se > 0, diff / se)
     dof = F.when(se > 0, (a1 + a0) * (a1 + a0) / (a1 * a1 / (F.col("n1") - 1) + a0 * a0 / (F.col("n0") - 1)))
-    return allv.select(
+    out = small_frame(allv.select(
         "variable", F.col("m1").alias("mean_treated"), F.col("m0").alias("mean_control"), diff.alias("difference"),
         F.when(den > 0, diff / den).alias("smd"), tstat.alias("t_stat"), S.t_p_two_sided(tstat, dof).alias("p_value"),
-    )
+    ))
+    p.unpersist()
+    return out
 
 
 def compare_outcomes(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -565,7 +573,6 @@ def encode_design(
     design = build_design(levels, list(study.continuous), "baseline")
     x = design_column(design)
     enc = cc.select(F.col(study.id_col).alias("id"), F.col(study.treatment_col).cast("double").alias("t"), x.alias("x"))
-    enc = enc.persist()
     sums = enc.agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("x")[j]).alias(f"s{j}") for j in range(design.width)],
                    *[F.sum(F.col("x")[j] * F.col("x")[j]).alias(f"q{j}") for j in range(design.width)]).first()
     import numpy as np

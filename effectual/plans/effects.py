@@ -26,6 +26,7 @@ from effectual.operators import multitest as MT
 from effectual.operators import outcome as O
 from effectual.operators import weighting as W
 from effectual.plans._sql import PREPARED_CTE
+from effectual.session import settled
 from effectual.sources import units as U
 from effectual.study import DEFAULT_STUDY, Study
 
@@ -166,7 +167,9 @@ def iptw_weights(
 ) -> DataFrame:
     """Per unit: score, stabilised weight and the weight capped at the pooled quantile."""
     wu = weighted(spark, tables_dir, study, [outcome], estimand=estimand, trim=trim)
-    return wu.frame.select("id", "treatment", "score", "raw_weight", "weight")
+    found = settled(wu.frame.select("id", "treatment", "score", "raw_weight", "weight"))
+    wu.release()
+    return found
 
 
 def trim_weights(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_STUDY, q: float = 0.99) -> DataFrame:
@@ -217,8 +220,10 @@ def prepare_weights(
     names = [(wu.design.display(j, study.baseline_of(outcome)), j) for j in spec.active]
     names.sort()
     feats = F.array(*[F.col("x")[j] for _, j in names])
-    return wu.frame.select(
-        "id", F.col("cluster").alias("team_id"), "treatment", "y", feats.alias("features"), "score", "weight")
+    found = settled(wu.frame.select(
+        "id", F.col("cluster").alias("team_id"), "treatment", "y", feats.alias("features"), "score", "weight"))
+    wu.release()
+    return found
 
 
 def _coef_frame(spark, rows, with_alpha=False, with_or=False) -> DataFrame:

@@ -23,6 +23,7 @@ from effectual.functions.frames import small_frame
 from effectual.functions.quantiles import exact_percentiles
 from effectual.operators.ranking import mann_whitney_auc
 from effectual.plans._sql import PREPARED_CTE, UNITS_CTE
+from effectual.session import settled
 from effectual.sources import units as U
 from effectual.study import DEFAULT_STUDY, Study
 
@@ -670,7 +671,7 @@ def oof_propensity(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     from effectual.operators.design import build_design, design_column, discover_levels
-    from effectual.operators.folds import cluster_fold
+    from effectual.operators.folds import balanced_folds
 
     p = _prepared(spark, tables_dir, study)
     nums = _numeric(study)
@@ -684,11 +685,8 @@ def oof_propensity(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_
     design = build_design(levels, nums)
     arm_n = {r["treatment"]: r["count"] for r in filled.groupBy("treatment").count().collect()}
     k = max(2, min(5, min(arm_n.values())))
-    # Folds from a seeded hash of the unit id, drawn separately within each arm, so
-    # each fold holds about 1/k of each arm whatever the partitioning.
-    fold = cluster_fold(F.concat_ws(":", F.col("treatment").cast("string"), F.col("id").cast("string")), k, seed)
-    frame = filled.select("id", "treatment", array_to_vector(design_column(design)).alias("features"),
-                          fold.alias("fold")).persist()
+    features = filled.select("id", "treatment", array_to_vector(design_column(design)).alias("features"))
+    frame = balanced_folds(features, "id", "treatment", k, seed).persist()
     scored = None
     for f in range(k):
         rf = RandomForestClassifier(labelCol="treatment", featuresCol="features", numTrees=trees, maxDepth=depth,
@@ -697,4 +695,6 @@ def oof_propensity(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_
         pred = model.transform(frame.where(F.col("fold") == f)).select(
             "id", "treatment", "fold", vector_to_array("probability")[1].alias("score"))
         scored = pred if scored is None else scored.unionByName(pred)
+    scored = settled(scored)
+    frame.unpersist()
     return scored

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -18,3 +19,19 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
     return d.rstrip("/")
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from the shared checkpoint folder from now on.
+
+    What it was computed from can then be released, and a lost executor costs no fitted model.  A session without
+    such a folder holds the rows in its cache instead.
+    """
+    spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)):
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df.count()
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint()

@@ -116,3 +116,25 @@ def test_dose_sparse_cells(spark, tables_dir):
             want |= {(c, k, b) for k, s in (n / shares).items() if s < 0.05}
     df = OV.dose_sparse_cells(spark, tables_dir).fillna({"level": "(null)"})
     assert {(r.variable, r.level, r.dose_bin) for r in df.collect()} == want
+
+
+def test_balanced_folds_whatever_the_partitions(spark):
+    from effectual.operators.folds import balanced_folds
+
+    units = spark.range(5003).select("id", (F.col("id") % 7 == 0).cast("int").alias("arm"))
+    folds = [{r.id: r.fold for r in balanced_folds(units.repartition(n), "id", "arm", 5, 42).collect()} for n in (1, 9)]
+    assert folds[0] == folds[1] and len(folds[0]) == 5003
+    for arm in (True, False):
+        sizes = [sum(f == k and (i % 7 == 0) == arm for i, f in folds[0].items()) for k in range(5)]
+        assert max(sizes) - min(sizes) <= 1
+
+
+def test_full_check_agrees_with_its_parts(spark, tables_dir):
+    row = OV.check_overlap(spark, tables_dir).first()
+    auc, support = OV.separability_auc(spark, tables_dir).first(), OV.common_support(spark, tables_dir).first()
+    assert (row["auc"], row["lower"], row["pct_treated"]) == pytest.approx((auc["auc"], support["lower"], support["pct_treated"]), rel=1e-9)
+    units = U.complete_cases(U.prepared_units(U.read_units(spark, tables_dir)), DEFAULT_STUDY, "manager_efficacy_index").toPandas()
+    one, none = units[units.treatment == 1].age.astype(float), units[units.treatment == 0].age.astype(float)
+    age = next(x for x in row["continuous_smds"] if x["variable"] == "age")
+    assert abs(age["smd"]) == pytest.approx(abs(one.mean() - none.mean()) / np.sqrt((one.var() + none.var()) / 2), rel=1e-2)
+    assert {r["treatment"]: r["n"] for r in row["scores_by_arm"]} == {0: len(none), 1: len(one)}

@@ -1,4 +1,6 @@
 import numpy as np
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,20 @@ def test_confounder_benchmarks(spark, tables_dir):
     assert len(rows) == 9
     for r in rows:
         assert r["covariate_evalue"] >= 1 and r["ratio"] > 0
+
+
+def test_evalues_of_the_adjusted_effects(spark, tables_dir):
+    from effectual.plans.effects import treatment_effect
+    from effectual.plans.sensitivity import evalues_from_results
+
+    effects = {r["outcome"]: r for r in treatment_effect(spark, tables_dir).collect()}
+    rows = evalues_from_results(spark, tables_dir).collect()
+    assert {r["outcome"] for r in rows} == set(effects)
+    for r in rows:
+        e = effects[r["outcome"]]
+        scale = e["cohens_d"] / (e["mean_treated"] - e["mean_control"])
+        low, high = sorted((e["ci_lower"] * scale, e["ci_upper"] * scale))
+        rr = math.exp(0.91 * abs(e["cohens_d"]))
+        near = 1.0 if low <= 0 <= high else math.exp(0.91 * min(abs(low), abs(high)))
+        assert (r["d_lower"], r["d_upper"]) == pytest.approx((low, high), rel=1e-9)
+        assert (r["evalue"], r["evalue_ci"]) == pytest.approx((rr + math.sqrt(rr * (rr - 1)), near + math.sqrt(near * (near - 1))), rel=1e-9)
