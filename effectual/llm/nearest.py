@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: One table with every axis probed measures each candidate once, so nothing is missed.
+#: Random rotations, and the share of all vectors that a query is measured against in each.
 TABLES = 1
-PROBES = 1.0
+PROBES = 0.75
+#: A query meets at least this many vectors per neighbour asked for, so small tables are searched whole.
+LEAST = 5
 #: Vectors and queries that meet in one block of inner products.
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
+#: More than the powers of two that a double can hold.
+_BANDS = 4_096
 
 
 def rotate(x: np.ndarray, table: int, seed: int = 1) -> np.ndarray:
@@ -40,12 +42,40 @@ def nearest_axis(x: np.ndarray, table: int) -> np.ndarray:
     return 2 * axis + (r[np.arange(len(r)), axis] < 0)
 
 
-def probed_axes(x: np.ndarray, table: int, probes: float) -> np.ndarray:
-    """The share ``probes`` of all signed axes that are nearest to each rotated row."""
-    r = rotate(x, table)
-    scores = np.stack((r, -r), 2).reshape(len(r), -1)
-    k = min(scores.shape[1], ceil(probes * scores.shape[1]))
-    return np.argpartition(-scores, k - 1, axis=1)[:, :k]
+def length_band(x: np.ndarray) -> np.ndarray:
+    """Power of two nearest to the length of each row."""
+    largest = np.abs(x).max(1)
+    return np.rint(np.log2(largest) + np.log2(np.linalg.norm(x / largest[:, None], axis=1))).astype(np.int64)
+
+
+def filed_under(x: np.ndarray, table: int) -> np.ndarray:
+    """File of each row in a table: one per length band and nearest signed axis."""
+    return (_BANDS * table + length_band(x) + _BANDS // 2) * _axes(x) + nearest_axis(x, table)
+
+
+def probed_files(x: np.ndarray, table: int, sizes: dict[int, int], probes: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Files of a table that each row probes: pairs of row number and file.
+
+    A file's best inner product with a row is estimated from its length band, the row's component along its axis and
+    the spread of the other components.  Files are taken from the highest estimate on until they hold the share
+    ``probes`` of the table's vectors, and at least ``least`` of them.
+    """
+    width = _axes(x)
+    files = np.array(sorted(f for f in sizes if f // width // _BANDS == table), dtype=np.int64)
+    if not len(files):
+        return np.empty(0, np.int64), files
+    counts = np.array([sizes[f] for f in files.tolist()])
+    bands, axes = files // width % _BANDS, files % width
+    r = rotate(x / np.abs(x).max(1, keepdims=True), table)
+    r /= np.linalg.norm(r, axis=1, keepdims=True)
+    d = r.shape[1]
+    along = np.where(axes % 2, -1.0, 1.0) * r[:, axes // 2]
+    # The largest of d random components is about sqrt(2 ln d / d); a good neighbour lies some deviations above the mean.
+    estimate = np.exp2((bands - bands.max()).astype(float)) * (np.sqrt(2 * np.log(max(d, 2)) / d) * along + 2 / np.sqrt(d))
+    order = np.argsort(-estimate, axis=1, kind="stable")
+    before = np.cumsum(counts[order], axis=1) - counts[order]
+    row, place = np.nonzero(before < max(probes * counts.sum(), least))
+    return row, files[order[row, place]]
 
 
 def top_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[list, list, list]:
@@ -80,10 +110,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` in double precision; ties go to the smaller id.
     A query never finds its own id; a query with fewer than ``k`` candidates gets them all.
 
-    In each of ``tables`` random rotations every vector is filed under its nearest signed axis.  A query probes the
-    share ``probes`` of the axes that are nearest to it and is measured exactly against all that is filed there.
-    By default it probes every axis, and the result is exact.  A lower share saves work where near neighbours point
-    the same way, but can miss others: long vectors at wide angles, and all where most vectors point away from the query.
+    In each of ``tables`` random rotations every vector is filed under its nearest signed axis and its length, to a
+    power of two.  A query probes the most promising files until they hold the share ``probes`` of all vectors, and is
+    measured exactly against all that is filed there.  Neighbours in other files are missed: with the default share,
+    about one in twenty among vectors of equal length that hardly resemble each other, and fewer where lengths differ or near
+    neighbours are close.  ``probes=1`` gives the exact result, and so does any table of up to 5 ``k`` vectors.
 
     Files are cut into blocks of bounded size, and so are the queries that probe them, so neither a common vector
     nor a common direction ends up in one task; a block returns ``k`` rows per query rather than its pairs.
@@ -93,28 +124,29 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     index = _usable(vectors, id_col, vector_col)
     asked = _usable(queries, id_col, vector_col).select("id", F.col("v").cast(index.schema["v"].dataType))
     kind = index.schema["id"].dataType.simpleString()
-    schema = f"file int, id {kind}, v {index.schema['v'].dataType.simpleString()}"
+    schema = f"file long, id {kind}, v {index.schema['v'].dataType.simpleString()}"
 
     def filed(batches):
         for b in batches:
             if b.num_rows:
                 x = _matrix(b["v"])
                 for t in range(tables):
-                    yield _rows(nearest_axis(x, t) + t * _axes(x), b["id"], b["v"])
+                    yield _rows(filed_under(x, t), b["id"], b["v"])
 
     def probing(batches):
         for b in batches:
             if b.num_rows:
                 x = _matrix(b["v"])
                 for t in range(tables):
-                    axes = probed_axes(x, t, probes)
-                    take = pa.array(np.repeat(np.arange(len(x)), axes.shape[1]))
-                    yield _rows(axes.ravel() + t * _axes(x), b["id"].take(take), b["v"].take(take))
+                    for i in range(0, len(x), 500):  # each row is copied to every file that it probes
+                        row, file = probed_files(x[i : i + 500], t, held, probes, LEAST * k)
+                        yield _rows(file, b["id"].take(pa.array(row + i)), b["v"].take(pa.array(row + i)))
 
     files = index.mapInArrow(filed, schema)
+    # One row per file: at most tables x 4 x dimensions for each power of two among the lengths, whatever the number of vectors.
+    held = {r["file"]: r["n"] for r in files.groupBy("file").agg(F.count("*").alias("n")).collect()}
+    sizes = index.sparkSession.createDataFrame(list(held.items()), "file long, n long")
     probed = asked.mapInArrow(probing, schema)
-    # One row per file: at most tables x 4 x dimensions, whatever the number of vectors.
-    sizes = files.groupBy("file").agg(F.count("*").alias("n"))
     asks = probed.groupBy("file").agg(F.count("*").alias("m"))
     grid = F.broadcast(sizes.join(asks, "file").select(
         "file", F.ceil(F.col("n") / BLOCK_VECTORS).alias("rows"), F.ceil(F.col("m") / BLOCK_QUERIES).alias("cols")))
@@ -164,4 +196,4 @@ def _axes(x: np.ndarray) -> int:
 
 
 def _rows(file: np.ndarray, ids: pa.Array, v: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(file.astype(np.int32)), ids, v], ["file", "id", "v"])
+    return pa.RecordBatch.from_arrays([pa.array(file.astype(np.int64)), ids, v], ["file", "id", "v"])

@@ -129,3 +129,14 @@ def test_neighbours_among_vectors_of_mixed_lengths(spark):
     want = brute_force(list(range(2000)), x, range(0, 2000, 20), 20)
     recall = np.mean([len(found[q] & set(v)) / 20 for q, v in want.items()])
     assert recall >= 0.99, recall
+
+
+def test_hashing_leaves_out_a_quarter_of_the_vectors():
+    x = np.random.default_rng(5).normal(size=(4000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    files = nearest.filed_under(x, 1)
+    sizes = dict(zip(*(v.tolist() for v in np.unique(files, return_counts=True)), strict=True))
+    row, file = nearest.probed_files(x[:50], 1, sizes, 0.75, 100)
+    met = np.array([sum(sizes[f] for f in file[row == i].tolist()) for i in range(50)])
+    assert (met >= 3000).all() and (met < 3200).all()
+    assert not len(nearest.probed_files(x[:50], 0, sizes, 0.75, 100)[0])
