@@ -203,7 +203,9 @@ def map_rows(
             for f in out_fields:
                 v = new[f.name]
                 if isinstance(f.dataType, T.ArrayType):
-                    out.append(pa.array([list(r) for r in np.asarray(v)], type=pa.list_(pa.float64())))
+                    v = np.asarray(v, dtype=float)
+                    ends = np.arange(len(v) + 1, dtype=np.int32) * np.int32(v.shape[1])
+                    out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(v.ravel())))
                 else:
                     out.append(pa.array(np.asarray(v), type=_arrow_type(f.dataType)))
             yield pa.RecordBatch.from_arrays(out, names=[*keep, *[f.name for f in out_fields]])

@@ -125,6 +125,7 @@ def stacked_cases(
     outcomes: Sequence[str] | None = None,
     group_col: str = "outcome",
     keep: Sequence[str] = (),
+    answered: bool = True,
 ) -> DataFrame:
     """Complete cases of several outcomes stacked into one long frame.
 
@@ -133,11 +134,12 @@ def stacked_cases(
     Each unit row is read once and exploded into one row per outcome it is
     complete for, so all outcomes share one scan and one de-duplication.
     Stacking lets every estimator fit all outcomes in the same passes.
+    Without ``answered``, units that lack only the outcome stay, with a null y.
     """
     outcomes = list(outcomes or study.outcomes)
     shared = [study.treatment_col, study.cluster_col] + list(study.categorical) + list(study.continuous)
     per = F.array(*[
-        F.when(complete_filter([o, study.baseline_of(o)]), F.struct(
+        F.when(complete_filter([o, study.baseline_of(o)] if answered else [study.baseline_of(o)]), F.struct(
             F.lit(o).alias(group_col), F.col(o).cast("double").alias("y"),
             F.col(study.baseline_of(o)).cast("double").alias("baseline")))
         for o in outcomes])
