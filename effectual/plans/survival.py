@@ -9,6 +9,8 @@ per-day grid (see ``effectual.operators.survival``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -314,14 +316,17 @@ def survival_units(spark: SparkSession, tables_dir: str, study: Study = DEFAULT_
     return as_survival_units(follow_up(spark, tables_dir, study), study)
 
 
-def as_survival_units(followed: DataFrame, study: Study, group: Column | None = None) -> DataFrame:
-    """Rows with positive follow-up and complete covariates; ``outcome`` is the model group, one for all by default."""
+def as_survival_units(followed: DataFrame, study: Study, group: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows with positive follow-up and complete covariates, and the columns ``keep``.
+
+    ``outcome`` is the model group, one for all by default.
+    """
     f = followed.where(F.col("days_observed") > 0)
     need = [study.treatment_col, study.cluster_col] + list(study.categorical) + list(study.continuous)
     return f.where(U.complete_filter(need)).select(
         (F.lit("survival") if group is None else group).alias("outcome"), F.col(study.id_col).alias("id"),
         F.col(study.cluster_col).alias("cluster"), F.col(study.treatment_col).cast("int").alias("treatment"),
-        F.col("days_observed").alias("time"), F.col("departed").alias("event"),
+        F.col("days_observed").alias("time"), F.col("departed").alias("event"), *keep,
         *[F.col(c) for c in study.categorical], *[F.col(c).cast("double").alias(c) for c in study.continuous])
 
 

@@ -81,6 +81,9 @@ class Study:
 
 DEFAULT_STUDY = Study()
 
+# Traits that may change the programme's effect.
+MODERATORS = ("organization", "performance_rating", "region", "age", "tenure_months", "num_direct_reports", "tot_span_of_control")
+
 # Quarter periods of the study year: breaks in days since the origin.
 QUARTER_BREAKS = (0, 90, 180, 270, 365)
 QUARTER_LABELS = ("Q1 (Jan-Mar)", "Q2 (Apr-Jun)", "Q3 (Jul-Sep)", "Q4 (Oct-Dec)")
