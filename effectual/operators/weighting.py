@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from effectual.functions.quantiles import exact_percentiles
 from effectual.operators import _glm
 from effectual.operators._moments import map_rows
-from effectual.operators.design import Design, encode
+from effectual.operators.design import Design, active_columns, encode
 from effectual.study import Study
 
 SCORE_CLIP = 1e-6
@@ -46,6 +46,11 @@ class WeightedUnits:
     caps: dict
     group_col: str
     estimand: str
+    #: Columns of a group's outcome regression that its propensity model lacks.
+    outcome_only: dict = field(default_factory=dict)
+
+    def outcome_columns(self, group: str) -> list[int]:
+        return [*self.specs[group].active, *self.outcome_only.get(group, [])]
 
     def ok_groups(self) -> list:
         return sorted(g for g, s in self.status.items() if s == "ok")
@@ -74,10 +79,13 @@ def weight_units(
     With ``strict`` a failing group raises; otherwise it is marked
     'invalid' or 'separated' and left without weights.
     """
-    enc, design = encode(cases, study, baseline_slot="baseline" if with_baseline else None)
+    late = [c for c in study.outcome_only if c in cases.columns]
+    enc, design = encode(cases, study, [*study.continuous, *late], "baseline" if with_baseline else None)
     enc = enc.persist(StorageLevel.MEMORY_AND_DISK)
     stats = _glm.group_stats(enc, group_col, design.width)
-    specs = _glm.propensity_specs(design, stats, excluded)
+    specs = _glm.propensity_specs(design, stats, lambda g: [*(excluded(g) if excluded else []), *late])
+    others = [p for p in dict.fromkeys(design.parents) if p not in late]
+    added = {g: active_columns(design, s.n, s.sum_x, s.sum_x2, others) for g, s in stats.items()} if late else {}
     status = {}
     for g, s in stats.items():
         if s.n < min_rows or s.n_treated < min_arm or s.n - s.n_treated < min_arm:
@@ -118,7 +126,7 @@ def weight_units(
                       scores, [T.StructField("score", T.DoubleType())])
     frame, caps = _weigh(scored, group_col, p1, estimand, trim, stabilize)
     enc.unpersist()
-    return WeightedUnits(frame, design, stats, specs, fits, status, p1, caps, group_col, estimand)
+    return WeightedUnits(frame, design, stats, specs, fits, status, p1, caps, group_col, estimand, added)
 
 
 def _raw_weight(share: Column, estimand: str, stabilize: bool) -> Column:

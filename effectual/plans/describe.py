@@ -570,7 +570,7 @@ def encode_design(
     p = prepared(spark, tables_dir, study)
     cc = U.complete_cases(p, study, outcome).withColumn("baseline", F.col(study.baseline_of(outcome)))
     levels = discover_levels(cc, study.categorical)
-    design = build_design(levels, list(study.continuous), "baseline")
+    design = build_design(levels, [*study.continuous, *study.outcome_only], "baseline")
     x = design_column(design)
     enc = cc.select(F.col(study.id_col).alias("id"), F.col(study.treatment_col).cast("double").alias("t"), x.alias("x"))
     sums = enc.agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("x")[j]).alias(f"s{j}") for j in range(design.width)],
@@ -585,7 +585,7 @@ def encode_design(
                       F.lit(False).alias("in_propensity"))]
     for j, nm in zip(active, names):
         items.append(F.struct(F.lit(nm).alias("feature"), F.col("x")[j].alias("value"),
-                              F.lit(True).alias("in_propensity")))
+                              F.lit(design.parents[j] not in study.outcome_only).alias("in_propensity")))
     return enc.select("id", F.inline(F.array(*items)))
 
 

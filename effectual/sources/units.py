@@ -100,7 +100,7 @@ def with_segments(prepared: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def covariates_of(study: Study, outcome: str | None, baseline: bool = True) -> list[str]:
-    cols = list(study.categorical) + list(study.continuous)
+    cols = [*study.categorical, *study.continuous, *study.outcome_only]
     if outcome is not None and baseline:
         cols.append(study.baseline_of(outcome))
     return cols
@@ -130,14 +130,15 @@ def stacked_cases(
     """Complete cases of several outcomes stacked into one long frame.
 
     Columns: keep..., group_col, id, cluster, treatment, y (the outcome),
-    baseline (its baseline) and the categorical and continuous covariates.
+    baseline (its baseline) and the covariates.
     Each unit row is read once and exploded into one row per outcome it is
     complete for, so all outcomes share one scan and one de-duplication.
     Stacking lets every estimator fit all outcomes in the same passes.
     Without ``answered``, units that lack only the outcome stay, with a null y.
     """
     outcomes = list(outcomes or study.outcomes)
-    shared = [study.treatment_col, study.cluster_col] + list(study.categorical) + list(study.continuous)
+    numbers = [*study.continuous, *study.outcome_only]
+    shared = [study.treatment_col, study.cluster_col, *study.categorical, *numbers]
     per = F.array(*[
         F.when(complete_filter([o, study.baseline_of(o)] if answered else [study.baseline_of(o)]), F.struct(
             F.lit(o).alias(group_col), F.col(o).cast("double").alias("y"),
@@ -149,11 +150,11 @@ def stacked_cases(
         F.col(study.cluster_col).alias("cluster"),
         F.col(study.treatment_col).cast("int").alias("treatment"),
         *[F.col(c) for c in study.categorical],
-        *[F.col(c).cast("double").alias(c) for c in study.continuous],
+        *[F.col(c).cast("double").alias(c) for c in numbers],
         F.explode(F.array_compact(per)).alias("__o"),
     )
     return base.select(
         *[F.col(k) for k in keep], F.col(f"__o.{group_col}").alias(group_col), "id", "cluster", "treatment",
         F.col("__o.y").alias("y"), F.col("__o.baseline").alias("baseline"),
-        *[F.col(c) for c in study.categorical], *[F.col(c) for c in study.continuous],
+        *[F.col(c) for c in study.categorical], *[F.col(c) for c in numbers],
     )

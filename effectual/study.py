@@ -31,6 +31,9 @@ class Study:
         "num_direct_reports",
         "tot_span_of_control",
     )
+    # Numeric columns that follow from the treatment, such as its products with traits.  Only the weighted outcome
+    # regressions have them: they can neither predict the treatment nor be balanced.
+    outcome_only: tuple[str, ...] = ()
     # Follow-up outcome -> its pre-programme baseline column.
     baselines: tuple[tuple[str, str], ...] = (
         ("manager_efficacy_index", "baseline_manager_efficacy"),
