@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from effectual.operators import outcome as O
 from effectual.operators import weighting as W
 from effectual.operators._moments import PACKED, collect_sums, packed_rows
 from effectual.study import Study
@@ -49,3 +50,14 @@ def test_weighted_units_do_not_hold_the_design(cases):
         assert r.score.to_numpy() == pytest.approx(1 / (1 + np.exp(-eta)))
     finally:
         wu.release()
+
+
+def test_error_of_the_effect_is_that_of_the_full_sandwich(cases, monkeypatch):
+    wu = W.weight_units(cases, STUDY)
+    try:
+        full = {g: f["cov"][1, 1] ** 0.5 for g, f in O.fit_outcome(wu).items()}
+        # A vector for each unit's team is only needed for all coefficients.
+        monkeypatch.setattr(O._glm, "cluster_score_totals", None)
+        assert {r["outcome"]: r["std_error"] for r in O.treatment_effects(wu).collect()} == pytest.approx(full)
+    finally:
+        wu.release()
