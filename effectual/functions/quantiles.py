@@ -41,13 +41,14 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
         for i, p in enumerate(probs)])
     brackets = small_frame(stats.select("__key", *by, "__n", F.inline(targets)))
 
-    rows = base.select("__key", "__v").join(brackets.select("__key", "prob", "__lo", "__hi"), "__key")
+    # The brackets go to the rows: joined by a shuffle, all rows of a group would meet in one task.
+    rows = base.select("__key", "__v").join(F.broadcast(brackets.select("__key", "prob", "__lo", "__hi")), "__key")
     group = ["__key", "prob"]
     # Everything below a bracket falls into one row, so one aggregation counts both.
     counts = (rows.where("__v <= __hi").withColumn("__v", F.when(F.col("__v") >= F.col("__lo"), F.col("__v")))
               .groupBy(*group, "__v").agg(F.count("*").alias("__c")))
     upto = F.sum("__c").over(Window.partitionBy(*group).orderBy(F.col("__v").asc_nulls_first()))
-    ranked = counts.withColumn("__upto", upto).join(brackets, group)
+    ranked = counts.withColumn("__upto", upto).join(F.broadcast(brackets), group)
     low, high = F.floor("__pos"), F.least(F.floor("__pos") + 1, F.col("__n") - 1)
 
     def at(rank):

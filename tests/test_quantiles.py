@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from effectual.functions import quantiles
+from effectual.functions.frames import small_frame
 from effectual.functions.quantiles import exact_percentiles
 
 
@@ -22,3 +24,16 @@ def test_percentiles_match_numpy(spark, n):
         own = [v for k, v in rows[: 2 * n] if k == g]
         assert [got.pop((g, p)) for p in probs] == pytest.approx(np.quantile(own, probs).tolist(), abs=1e-12)
     assert not got
+
+
+def test_rows_of_a_group_do_not_meet_in_one_task(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return small_frame(df)
+
+    monkeypatch.setattr(quantiles, "small_frame", kept)
+    df = spark.range(30_000).select((F.col("id") % 2).alias("grp"), F.sqrt("id").alias("v"))
+    assert exact_percentiles(df, "v", [0.5], by=["grp"]).count() == 2
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
