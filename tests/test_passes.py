@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from effectual.operators import outcome as O
 from effectual.operators import weighting as W
-from effectual.operators._moments import PACKED, collect_sums, packed_rows
+from effectual.operators._moments import PACKED, cluster_sums, collect_sums, packed_rows
 from effectual.study import Study
 
 STUDY = Study(categorical=("region",), continuous=("age",))
@@ -61,3 +61,13 @@ def test_error_of_the_effect_is_that_of_the_full_sandwich(cases, monkeypatch):
         assert {r["outcome"]: r["std_error"] for r in O.treatment_effects(wu).collect()} == pytest.approx(full)
     finally:
         wu.release()
+
+
+def test_many_clusters_are_added_up_without_sorting_their_rows(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 > 0, 'a', 'b') AS g", "id DIV 6 AS cluster", "CAST(id AS double) AS n")
+    rows = rows.withColumn("v", F.when(F.col("g") == "a", F.array("n", F.col("n") * 2)).otherwise(F.array("n")))
+    sums = cluster_sums(rows, ["g", "cluster"], 2)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    first = {r["g"]: r["v"] for r in sums.where("cluster = 1").collect()}
+    assert first == {"a": [7.0 + 8 + 10 + 11, 2 * (7.0 + 8 + 10 + 11)], "b": [6.0 + 9, None]}
