@@ -202,7 +202,7 @@ def profile_columns(spark: SparkSession, tables_dir: str, study: Study = DEFAULT
     percentile helper over a stacked (column, value) frame; string top levels
     from one (column, value) count aggregate.
     """
-    raw = U.read_units(spark, tables_dir).dropDuplicates([study.id_col])
+    raw = U.one_per_key(U.read_units(spark, tables_dir), study.id_col)
     raw = U.nan_to_null(raw)
     cols = [c for c in raw.columns if c != study.id_col]
     numeric = [f.name for f in raw.schema.fields if f.name in cols and f.dataType.typeName() in

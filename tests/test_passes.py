@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from effectual.operators import outcome as O
 from effectual.operators import weighting as W
 from effectual.operators._moments import PACKED, cluster_sums, collect_sums, packed_rows
+from effectual.sources import units as U
 from effectual.study import Study
 
 STUDY = Study(categorical=("region",), continuous=("age",))
@@ -71,3 +72,12 @@ def test_many_clusters_are_added_up_without_sorting_their_rows(spark):
     assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
     first = {r["g"]: r["v"] for r in sums.where("cluster = 1").collect()}
     assert first == {"a": [7.0 + 8 + 10 + 11, 2 * (7.0 + 8 + 10 + 11)], "b": [6.0 + 9, None]}
+
+
+def test_copies_are_removed_without_sorting_what_a_task_has_read(spark):
+    rows = spark.range(300).selectExpr("id % 100 AS id", "concat('r', id % 100) AS region", "IF(id % 100 = 7, double('nan'), id % 100) AS age", "1.0 AS propensity_score")
+    units = U.read_study(rows, STUDY)
+    plan = units._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert units.columns == ["id", "region", "age"]
+    assert sorted(units.collect()) == [(i, f"r{i}", None if i == 7 else float(i)) for i in range(100)]
