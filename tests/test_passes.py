@@ -79,5 +79,6 @@ def test_copies_are_removed_without_sorting_what_a_task_has_read(spark):
     units = U.read_study(rows, STUDY)
     plan = units._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert "REPARTITION_BY_NUM" in plan  # parts that Spark does not join into larger ones
     assert units.columns == ["id", "region", "age"]
     assert sorted(units.collect()) == [(i, f"r{i}", None if i == 7 else float(i)) for i in range(100)]
